@@ -148,8 +148,10 @@ def session_starts(
     own_start = F.when(
         internal_start | (F.col("_prev").isNull() & F.col("first_is_start")), F.col("_us")
     )
+    # A range frame takes in rows tied on the timestamp, so exact repeats agree whichever of
+    # them the sort puts first.
     started = F.max(own_start).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return joined.withColumn(
         "session_start", F.timestamp_micros(F.coalesce(started, F.col("carried_start")))

@@ -141,3 +141,62 @@ def heavy_players(moves: DataFrame, share: float = 0.01) -> DataFrame:
     )
     total = counts.select(F.sum("moves_estimate")).scalar()
     return counts.where(F.col("moves_estimate") >= total * F.lit(share))
+
+
+# Test oracles in SQL, over a move_log view, each stating one job of this module.
+_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch_us(logged_at) / 86400000000) AS INTEGER))"
+
+DAILY_ACTIVE_PLAYERS_SQL = f"""
+SELECT {_DAY_SQL} AS day, count(DISTINCT player_id) AS players,
+       count(DISTINCT game_id) AS games, count(*) AS moves
+FROM move_log GROUP BY 1
+"""
+
+HOURLY_MOVE_VOLUME_SQL = """
+WITH h AS (SELECT *, CAST(floor(epoch_us(logged_at) / 3600000000) AS BIGINT) AS hr FROM move_log)
+SELECT make_timestamp(hr * 3600000000) AS window_start,
+       make_timestamp((hr + 1) * 3600000000) AS window_end,
+       count(*) AS moves, count(DISTINCT game_id) AS games, count(DISTINCT player_id) AS players
+FROM h GROUP BY hr
+"""
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH d AS (SELECT player_id, CAST(floor(epoch_us(logged_at) / 86400000000) AS INTEGER) AS dn
+           FROM move_log WHERE player_id IS NOT NULL),
+w AS (SELECT DISTINCT player_id, DATE '1970-01-01' + (dn - ((dn + 3) % 7)) AS week FROM d),
+c AS (SELECT player_id, min(week) AS cohort_week FROM w GROUP BY player_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       count(*) AS active_players, s.cohort_size
+FROM w JOIN c USING (player_id) JOIN s USING (cohort_week)
+GROUP BY c.cohort_week, week_offset, s.cohort_size
+"""
+
+_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM move_log
+           WHERE game_id IS NOT NULL AND player_id IS NOT NULL AND move_number IS NOT NULL),
+p AS (SELECT game_id, move_number + 1 AS move_number, max(logged_at) AS prev_at
+      FROM move_log WHERE game_id IS NOT NULL AND move_number IS NOT NULL
+      GROUP BY game_id, move_number),
+gaps AS (SELECT r.player_id, (epoch_us(r.logged_at) - epoch_us(p.prev_at)) / 1000000.0 AS gap
+         FROM r JOIN p USING (game_id, move_number))
+"""
+
+THINK_TIME_STATS_SQL = _GAPS_SQL + """
+SELECT player_id, count(*) AS answers, avg(gap) AS mean_seconds, median(gap) AS median_seconds
+FROM gaps GROUP BY player_id
+"""
+
+PLAYER_SESSIONS_SQL = """
+WITH r AS (SELECT player_id, game_id, logged_at,
+                  lag(logged_at) OVER (PARTITION BY player_id ORDER BY logged_at) AS prev
+           FROM move_log WHERE player_id IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(logged_at) - epoch_us(prev) > 1800000000
+                         THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY player_id ORDER BY logged_at
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM r)
+SELECT player_id, min(logged_at) AS session_start, max(logged_at) AS session_end,
+       count(*) AS moves, count(DISTINCT game_id) AS games
+FROM s GROUP BY player_id, sid
+"""

@@ -152,3 +152,91 @@ def house_bot_record(facts: DataFrame, bot_id: int = 7) -> DataFrame:
         count_where(F.col("result") == DRAW).alias("draws"),
         count_where(F.col("bot_order") == 1).alias("bot_first"),
     )
+
+
+def _facts_cte() -> str:
+    from dropstat.operators.outcomes import facts_sql
+
+    return f"WITH facts AS ({facts_sql('move_log')})\n"
+
+
+# Test oracles in SQL, over a move_log view, each stating one job of this module.
+GAME_SUMMARY_SQL = """
+SELECT game_id, count(DISTINCT player_id) AS players, count(DISTINCT move_number) AS moves,
+       count(*) AS rows, min(logged_at) AS started_at, max(logged_at) AS last_logged_at,
+       CASE WHEN count(DISTINCT CASE WHEN result = 'win' THEN player_id END) = 1
+            THEN min(CASE WHEN result = 'win' THEN player_id END) END AS winner_id,
+       (count(CASE WHEN result = 'win' THEN 1 END) = 0
+        AND count(CASE WHEN result = 'draw' THEN 1 END) > 0) AS is_draw
+FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id
+"""
+
+GAME_BOARD_SEQUENCE_SQL = "SELECT game_id, " + ", ".join(
+    f"max(CASE WHEN move_number = {i} THEN move_column END) AS move_{i:02d}" for i in range(1, 17)
+) + " FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id"
+
+GAME_LENGTH_OUTCOMES_SQL = """
+WITH g AS (
+  SELECT game_id, max(move_number) AS game_length,
+         count(CASE WHEN result = 'win' THEN 1 END) > 0 AS decided,
+         count(CASE WHEN result = 'draw' THEN 1 END) > 0 AS has_draw
+  FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id
+)
+SELECT game_length, count(*) AS games,
+       count(CASE WHEN decided THEN 1 END) AS decided,
+       count(CASE WHEN NOT decided AND has_draw THEN 1 END) AS drawn,
+       count(CASE WHEN NOT decided AND NOT has_draw THEN 1 END) AS unresolved
+FROM g GROUP BY game_length
+"""
+
+OPENING_SEQUENCES_SQL = _facts_cte() + """
+, b AS (
+  SELECT game_id,
+         max(CASE WHEN move_number = 1 THEN move_column END) AS move_01,
+         max(CASE WHEN move_number = 2 THEN move_column END) AS move_02,
+         max(CASE WHEN move_number = 3 THEN move_column END) AS move_03
+  FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id
+), fw AS (
+  SELECT game_id, max(CASE WHEN player_order = 1 AND result = 'win' THEN 1 ELSE 0 END) AS fw
+  FROM facts GROUP BY game_id
+)
+SELECT move_01, move_02, move_03, count(*) AS games,
+       count(CASE WHEN fw = 1 THEN 1 END) AS first_player_wins,
+       count(CASE WHEN fw = 1 THEN 1 END)::DOUBLE / count(*) AS win_share
+FROM b LEFT JOIN fw USING (game_id)
+WHERE move_01 IS NOT NULL AND move_02 IS NOT NULL AND move_03 IS NOT NULL
+GROUP BY move_01, move_02, move_03
+"""
+
+COLUMN_USAGE_BY_MOVE_SQL = _facts_cte() + """
+, long AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT {i} AS move_number, move_{i:02d} AS move_column FROM facts" for i in range(1, 17)
+) + """
+), c AS (
+  SELECT move_number, move_column, count(*) AS plays FROM long
+  WHERE move_column IS NOT NULL GROUP BY move_number, move_column
+)
+SELECT move_number, move_column, plays,
+       plays::DOUBLE / sum(plays) OVER (PARTITION BY move_number) AS share
+FROM c
+"""
+
+HEAD_TO_HEAD_SQL = _facts_cte() + """
+SELECT a.player_id AS player_a, b.player_id AS player_b, count(*) AS games,
+       count(CASE WHEN a.result = 'win' THEN 1 END) AS wins_a,
+       count(CASE WHEN b.result = 'win' THEN 1 END) AS wins_b,
+       count(CASE WHEN a.result = 'draw' AND b.result = 'draw' THEN 1 END) AS draws
+FROM facts a JOIN facts b ON a.game_id = b.game_id AND a.player_id < b.player_id
+GROUP BY a.player_id, b.player_id
+"""
+
+HOUSE_BOT_RECORD_SQL = _facts_cte() + """
+SELECT o.player_id, count(*) AS games,
+       count(CASE WHEN o.result = 'win' THEN 1 END) AS wins,
+       count(CASE WHEN o.result = 'lose' THEN 1 END) AS losses,
+       count(CASE WHEN o.result = 'draw' THEN 1 END) AS draws,
+       count(CASE WHEN b.player_order = 1 THEN 1 END) AS bot_first
+FROM facts o JOIN facts b ON o.game_id = b.game_id AND b.player_id = 7 AND o.player_id <> 7
+GROUP BY o.player_id
+"""

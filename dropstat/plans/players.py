@@ -151,3 +151,79 @@ def nationality_matchups(facts: DataFrame, latest: DataFrame) -> DataFrame:
         F.sum("games").cast("bigint").alias("games"),
         F.sum("first_wins").cast("bigint").alias("first_wins"),
     )
+
+
+# Test oracles in SQL, over a move_log view, each stating one job of this module.
+def _facts_cte() -> str:
+    from dropstat.operators.outcomes import facts_sql
+
+    return f"WITH facts AS ({facts_sql('move_log')})\n"
+
+
+PLAYER_LEADERBOARD_SQL = _facts_cte() + """
+, rec AS (
+  SELECT player_id, count(*) AS games,
+         count(CASE WHEN result = 'win' THEN 1 END) AS wins,
+         count(CASE WHEN result = 'lose' THEN 1 END) AS losses,
+         count(CASE WHEN result = 'draw' THEN 1 END) AS draws
+  FROM facts GROUP BY player_id
+)
+SELECT player_id, games, wins, losses, draws, games - wins - losses - draws AS others,
+       wins::DOUBLE / games AS win_rate,
+       CAST(rank() OVER (ORDER BY wins DESC) AS INTEGER) AS rank
+FROM rec
+"""
+
+TOP_PLAYERS_SQL = _facts_cte() + """
+SELECT CAST(row_number() OVER (ORDER BY wins DESC, player_id) AS INTEGER) AS position,
+       player_id, wins, games
+FROM (SELECT player_id, count(CASE WHEN result = 'win' THEN 1 END) AS wins, count(*) AS games
+      FROM facts GROUP BY player_id) AS t
+ORDER BY wins DESC, player_id LIMIT 10
+"""
+
+OPENING_WIN_RATE_SQL = _facts_cte() + """
+SELECT first_game_move, games, win_rate, lose_rate, draw_rate,
+       percent_rank() OVER (ORDER BY win_rate) AS win_rate_rank
+FROM (
+  SELECT move_01 AS first_game_move, count(*) AS games,
+         count(CASE WHEN result = 'win' THEN 1 END)::DOUBLE / count(*) AS win_rate,
+         count(CASE WHEN result = 'lose' THEN 1 END)::DOUBLE / count(*) AS lose_rate,
+         count(CASE WHEN result = 'draw' THEN 1 END)::DOUBLE / count(*) AS draw_rate
+  FROM facts WHERE player_order = 1 AND move_01 IS NOT NULL GROUP BY move_01
+) AS t
+"""
+
+PLAYER_OPENING_PREFERENCE_SQL = _facts_cte() + """
+, c AS (
+  SELECT player_id, move_01, count(*) AS n FROM facts
+  WHERE player_order = 1 AND move_01 IS NOT NULL GROUP BY player_id, move_01
+), ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY player_id) AS first_games,
+         row_number() OVER (PARTITION BY player_id ORDER BY n DESC, move_01) AS r
+  FROM c
+)
+SELECT player_id, CAST(first_games AS BIGINT) AS first_games, move_01 AS favourite_column,
+       n::DOUBLE / first_games AS favourite_share
+FROM ranked WHERE r = 1
+"""
+
+PLAYER_WIN_STREAKS_SQL = _facts_cte() + """
+, starts AS (SELECT game_id, min(logged_at) AS started_at FROM move_log
+             WHERE game_id IS NOT NULL GROUP BY game_id),
+g AS (
+  SELECT f.player_id, f.game_id, s.started_at, f.result = 'win' AS w,
+         row_number() OVER (PARTITION BY f.player_id ORDER BY s.started_at, f.game_id) AS i
+  FROM facts f JOIN starts s USING (game_id)
+), runs AS (
+  SELECT player_id, i, w,
+         i - row_number() OVER (PARTITION BY player_id, w ORDER BY i) AS grp FROM g
+), lens AS (
+  SELECT player_id, grp, count(*) AS len, max(i) AS last_i FROM runs WHERE w GROUP BY player_id, grp
+), tot AS (SELECT player_id, count(*) AS games FROM g GROUP BY player_id)
+SELECT t.player_id, t.games,
+       coalesce((SELECT max(len) FROM lens l WHERE l.player_id = t.player_id), 0) AS longest_win_streak,
+       coalesce((SELECT max(len) FROM lens l WHERE l.player_id = t.player_id AND l.last_i = t.games), 0)
+         AS current_streak
+FROM tot t
+"""

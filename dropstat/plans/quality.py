@@ -97,3 +97,59 @@ def out_of_order_moves(moves: DataFrame) -> DataFrame:
         "game_id", "player_id", "move_number", "logged_at", "next_logged_at",
         delay.alias("delay_seconds"),
     )
+
+
+# Test oracles in SQL, over a move_log view, each stating one job of this module.
+CONFLICTING_MOVES_SQL = """
+SELECT game_id, move_number, count(DISTINCT (player_id, move_column)) AS variants,
+       count(*) AS rows, min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM move_log WHERE game_id IS NOT NULL AND move_number IS NOT NULL
+GROUP BY game_id, move_number
+HAVING count(DISTINCT (player_id, move_column)) > 1
+"""
+
+CONTRADICTORY_RESULTS_SQL = """
+SELECT game_id,
+       count(DISTINCT CASE WHEN result IS NOT NULL THEN player_id END) AS players_with_result,
+       list_sort(list_distinct(list(result) FILTER (WHERE result IS NOT NULL))) AS results
+FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id
+HAVING count(DISTINCT CASE WHEN result IS NOT NULL THEN player_id END) > 1
+    OR count(CASE WHEN result IS NOT NULL AND result NOT IN ('win', 'lose', 'draw') THEN 1 END) > 0
+"""
+
+OUT_OF_ORDER_MOVES_SQL = """
+WITH k AS (SELECT * FROM move_log WHERE game_id IS NOT NULL AND move_number IS NOT NULL),
+pm AS (SELECT game_id, move_number, min(logged_at) AS first_at FROM k GROUP BY game_id, move_number),
+nx AS (SELECT game_id, move_number,
+              min(first_at) OVER (PARTITION BY game_id ORDER BY move_number DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_logged_at
+       FROM pm)
+SELECT k.game_id, k.player_id, k.move_number, k.logged_at, nx.next_logged_at,
+       (epoch_us(k.logged_at) - epoch_us(nx.next_logged_at)) / 1000000.0 AS delay_seconds
+FROM k JOIN nx USING (game_id, move_number)
+WHERE nx.next_logged_at < k.logged_at
+"""
+
+MOVE_LOG_QUALITY_SQL = """
+WITH g AS (
+  SELECT game_id, max(CASE WHEN move_number = 1 THEN 1 ELSE 0 END) AS has_first,
+         count(DISTINCT CASE WHEN result = 'win' THEN player_id END) AS winners
+  FROM move_log WHERE game_id IS NOT NULL GROUP BY game_id
+), cm AS (
+  SELECT game_id, move_number FROM move_log
+  WHERE game_id IS NOT NULL AND move_number IS NOT NULL
+  GROUP BY game_id, move_number HAVING count(DISTINCT (player_id, move_column)) > 1
+)
+SELECT * FROM (VALUES
+  ('null_game_id', (SELECT count(*) FROM move_log WHERE game_id IS NULL)),
+  ('null_player_id', (SELECT count(*) FROM move_log WHERE player_id IS NULL)),
+  ('null_move_number', (SELECT count(*) FROM move_log WHERE move_number IS NULL)),
+  ('bad_column', (SELECT count(*) FROM move_log WHERE move_column IS NULL OR move_column NOT BETWEEN 1 AND 4)),
+  ('move_out_of_range', (SELECT count(*) FROM move_log WHERE move_number NOT BETWEEN 1 AND 16)),
+  ('exact_repeats', (SELECT count(*) FROM move_log) - (SELECT count(*) FROM (SELECT DISTINCT * FROM move_log))),
+  ('conflicting_moves', (SELECT count(*) FROM cm)),
+  ('games_without_move_1', (SELECT count(*) FROM g WHERE has_first = 0)),
+  ('odd_result', (SELECT count(*) FROM move_log WHERE result IS NOT NULL AND result NOT IN ('win', 'lose', 'draw'))),
+  ('multi_winner_games', (SELECT count(*) FROM g WHERE winners > 1))
+) AS t("check", offending)
+"""

@@ -35,3 +35,21 @@ def as_multiset(rows) -> Counter:
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 3)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def assert_same_rows(got, expected, rel=1e-9):
+    """Same multiset of rows; floats compared with a relative tolerance."""
+    assert len(got) == len(expected), (len(got), len(expected))
+    if as_multiset(got) == as_multiset(expected):
+        return
+    for a, b in zip(sorted(got, key=_key), sorted(expected, key=_key)):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, b)
+            else:
+                assert _norm(x) == _norm(y), (a, b)
