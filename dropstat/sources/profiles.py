@@ -116,15 +116,13 @@ def listed_pages(pages: DataFrame) -> DataFrame:
         F.col("problem"),
         F.col("problem_page").cast("string"),
     )
-    # The check sits in a filter, so no projection can prune it away.
-    guard = F.when(F.col("problem").isNull(), F.lit(True)).otherwise(
-        F.raise_error(message).isNull()
-    )
-    return (
-        checked.where(guard)
-        .where(F.col("page") < F.col("end_page"))
-        .drop("end_page", "problem", "problem_page")
+    # One predicate both keeps the pages below the end and fails on a bad shard. It reads the
+    # left-joined problem column, so Spark cannot push any part of it below that join, and it
+    # is NULL-tolerant, so no IS NOT NULL filter on end_page is inferred and pushed down.
+    keep = F.when(F.col("problem").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(
+        F.coalesce(F.col("page") < F.col("end_page"), F.lit(False))
     )
+    return checked.where(keep).drop("end_page", "problem", "problem_page")
 
 
 def parse_records(listed: DataFrame, schema: T.StructType = PROFILE_RECORD_SCHEMA) -> DataFrame:

@@ -106,10 +106,17 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     return path
 
 
+# The writer puts NULL as an empty field and the empty string as "". Reading with a null
+# marker that never occurs in text keeps the two apart: unquoted empty fields still read as
+# NULL, quoted ones as the empty string.
+_NEVER_IN_TEXT = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads an export back with the schema of the DataFrame that wrote it."""
     return (
         spark.read.option("header", True)
+        .option("nullValue", _NEVER_IN_TEXT)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
         .schema(schema)
