@@ -316,3 +316,84 @@ def conversation_turn_pivot(spark, data_dir):
     return pivot_sequence(
         conversations, keys=["conv_id"], step="turn", value="text", steps=None, prefix="turn_"
     )
+
+
+# Streams: each run continues from its checkpoint under the shared folder.
+
+def stream_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/dropstat/streams/{name}/{new_run_id()}"
+
+
+def _stream_moves(spark, data_dir, make_view, name):
+    from dropstat.sources.moves import MOVE_LOG_SCHEMA
+    from dropstat.streaming import jobs as streams
+
+    view = make_view(spark, stream_root(spark, name))
+    return streams.run_view(view, spark, f"{data_dir.rstrip('/')}/move_log.parquet", MOVE_LOG_SCHEMA)
+
+
+def move_stream_dedup(spark, data_dir):
+    from dropstat.streaming.jobs import dedup_view
+
+    return _stream_moves(spark, data_dir, dedup_view, "move_stream_dedup")
+
+
+def move_stream_hourly_volume(spark, data_dir):
+    from dropstat.streaming.jobs import hourly_volume_view
+
+    return _stream_moves(spark, data_dir, hourly_volume_view, "hourly_move_volume")
+
+
+def move_stream_daily_active(spark, data_dir):
+    from dropstat.streaming.jobs import daily_active_view
+
+    return _stream_moves(spark, data_dir, daily_active_view, "daily_active_players")
+
+
+def completed_games_stream(spark, data_dir):
+    from dropstat.streaming.jobs import completed_games_view
+
+    return _stream_moves(spark, data_dir, completed_games_view, "completed_games_stream")
+
+
+def move_stream_player_results(spark, data_dir):
+    from dropstat.streaming.jobs import player_results_view
+
+    return _stream_moves(spark, data_dir, player_results_view, "move_stream_player_results")
+
+
+def profile_pages_stream(spark, data_dir):
+    from dropstat.streaming.jobs import PAGES_SCHEMA, profile_view, run_view
+
+    view = profile_view(spark, stream_root(spark, "profile_pages_stream"))
+    return run_view(view, spark, f"{data_dir.rstrip('/')}/profile_pages.parquet", PAGES_SCHEMA)
+
+
+# Graphs
+
+def player_components(spark, data_dir):
+    return players.player_components(moves_of(spark, data_dir))
+
+
+def player_pagerank(spark, data_dir):
+    return players.player_pagerank(facts_of(spark, data_dir))
+
+
+# Models
+
+def first_player_win_model(spark, data_dir):
+    from dropstat.plans.models import first_player_win_model as fit
+
+    return fit(facts_of(spark, data_dir))
+
+
+def player_style_clusters(spark, data_dir):
+    from dropstat.plans.models import player_style_clusters as fit
+
+    return fit(moves_of(spark, data_dir), facts_of(spark, data_dir))
+
+
+def next_move_model(spark, data_dir):
+    from dropstat.plans.models import next_move_model as fit
+
+    return fit(moves_of(spark, data_dir))

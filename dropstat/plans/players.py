@@ -227,3 +227,37 @@ SELECT t.player_id, t.games,
          AS current_streak
 FROM tot t
 """
+
+
+def player_components(moves: DataFrame) -> DataFrame:
+    """Communities of who has played whom: each player's component (its smallest player id)
+    and the component's size."""
+    from dropstat.operators.graph import connected_components
+
+    seats = moves.where(F.col("game_id").isNotNull() & F.col("player_id").isNotNull()).select(
+        "game_id", "player_id"
+    ).distinct()
+    pairs = seats.alias("x").join(seats.alias("y"), "game_id").where(
+        F.col("x.player_id") < F.col("y.player_id")
+    ).select(F.col("x.player_id").alias("src"), F.col("y.player_id").alias("dst")).distinct()
+    vertices = seats.select(F.col("player_id").alias("id")).distinct()
+    comp = connected_components(vertices, pairs)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("id").cast("int").alias("player_id"),
+        F.col("component").cast("int").alias("component_id"),
+        "component_size",
+    )
+
+
+def player_pagerank(facts: DataFrame) -> DataFrame:
+    """PageRank of players over loss edges (loser to winner, weighted by games)."""
+    from dropstat.operators.graph import pagerank
+
+    losers = facts.where(F.col("result") == LOSE).select("game_id", F.col("player_id").alias("src"))
+    winners = facts.where(F.col("result") == WIN).select("game_id", F.col("player_id").alias("dst"))
+    edges = losers.join(winners, "game_id").where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    vertices = facts.select(F.col("player_id").alias("id")).distinct()
+    return pagerank(vertices, edges).select(F.col("id").cast("int").alias("player_id"), "score")

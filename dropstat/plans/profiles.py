@@ -21,16 +21,20 @@ USER_COLUMNS = (
 )
 
 
-def records_with_data(pages: DataFrame) -> DataFrame:
+def records_with_data(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Listed records with their position and the full parsed record."""
-    return parse_records(listed_pages(pages))
+    return parse_records(listed_pages(pages, strict=strict))
 
 
-def users_table(pages: DataFrame, token: str = "data_") -> DataFrame:
+def users_table(
+    pages: DataFrame, token: str = "data_", strict: bool = True, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The flat profile dimension: every nested field becomes a column named by its path
     joined with '_', with ``token`` removed wherever it occurs; arrays are exploded, a missing
-    or empty array counting as one NULL element. A name collision fails before any job."""
-    records = records_with_data(pages).select("record.*")
+    or empty array counting as one NULL element. A name collision fails before any job.
+    ``strict=False`` leaves out shards whose listing is incomplete instead of failing, and
+    ``keep`` names page columns (shard, page, slot, fetched_at) to carry along."""
+    records = records_with_data(pages, strict=strict).select(*keep, "record.*")
     return flatten_nested(records, sep="_", rename=token_remover(token, anywhere=True))
 
 

@@ -101,9 +101,12 @@ def listing_problems(pages: DataFrame, ends: DataFrame | None = None) -> DataFra
     return missing.unionByName(unterminated)
 
 
-def listed_pages(pages: DataFrame) -> DataFrame:
+def listed_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
     """The pages that make up each shard's listing, failing the job on a gap below the end
-    marker or on a shard without one. Columns of ``pages`` are kept."""
+    marker or on a shard without one. Columns of ``pages`` are kept.
+
+    With ``strict=False`` such shards are left out instead, as a stream does with listings
+    that are still arriving."""
     ends = shard_ends(pages)
     problems = listing_problems(pages, ends).withColumnRenamed("page", "problem_page")
     checked = (
@@ -119,7 +122,8 @@ def listed_pages(pages: DataFrame) -> DataFrame:
     # One predicate both keeps the pages below the end and fails on a bad shard. It reads the
     # left-joined problem column, so Spark cannot push any part of it below that join, and it
     # is NULL-tolerant, so no IS NOT NULL filter on end_page is inferred and pushed down.
-    keep = F.when(F.col("problem").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(
+    failure = F.raise_error(message).cast("boolean") if strict else F.lit(False)
+    keep = F.when(F.col("problem").isNotNull(), failure).otherwise(
         F.coalesce(F.col("page") < F.col("end_page"), F.lit(False))
     )
     return checked.where(keep).drop("end_page", "problem", "problem_page")
