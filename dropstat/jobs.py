@@ -397,3 +397,12 @@ def next_move_model(spark, data_dir):
     from dropstat.plans.models import next_move_model as fit
 
     return fit(moves_of(spark, data_dir))
+
+
+def users_latest(spark, data_dir):
+    """Merges the listing into the current-profile table twice (the second changes nothing)
+    and returns the table."""
+    store = TableStore(spark, f"{shared_root(spark)}/dropstat/latest/{new_run_id()}")
+    pages = pages_of(spark, data_dir)
+    profiles.merge_latest_profiles(store, pages)
+    return profiles.merge_latest_profiles(store, pages)
