@@ -93,8 +93,9 @@ def weekly_cohort_retention(moves: DataFrame) -> DataFrame:
 
 
 def answer_gaps(moves: DataFrame) -> DataFrame:
-    """One row per distinct move row with a previous move: player_id and ``gap`` in seconds,
-    the row's logged_at minus the latest logged_at of the game's previous move number."""
+    """One row per distinct move row with a previous move: player_id, ``gap_us`` in whole
+    microseconds and ``gap`` in seconds, the row's logged_at minus the latest logged_at of the
+    game's previous move number."""
     rows = (
         moves.where(
             F.col("game_id").isNotNull() & F.col("player_id").isNotNull() & F.col("move_number").isNotNull()
@@ -107,17 +108,24 @@ def answer_gaps(moves: DataFrame) -> DataFrame:
         .agg(F.max("logged_at").alias("prev_logged_at"))
     )
     joined = rows.join(previous, ["game_id", "move_number"])
-    gap = (F.unix_micros("logged_at") - F.unix_micros("prev_logged_at")) / F.lit(1_000_000.0)
-    return joined.select("player_id", gap.alias("gap"))
+    gap_us = F.unix_micros("logged_at") - F.unix_micros("prev_logged_at")
+    return joined.select("player_id", gap_us.alias("gap_us"), (gap_us / F.lit(1_000_000.0)).alias("gap"))
 
 
 def think_time_stats(moves: DataFrame) -> DataFrame:
-    """Per player: number of answer gaps, their mean and their exact median."""
-    return answer_gaps(moves).groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("answers"),
-        F.avg("gap").alias("mean_seconds"),
-        F.median("gap").alias("median_seconds"),
+    """Per player: number of answer gaps, their mean and their exact median. The median is
+    found by counting (see ``exact_median``), so a very active player never has all of
+    their gaps in one buffer."""
+    from dropstat.operators.quantiles import exact_median
+
+    gaps = answer_gaps(moves)
+    means = gaps.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.avg("gap").alias("mean_seconds")
+    )
+    medians = exact_median(gaps, "player_id", "gap_us").select(
+        "player_id", (F.col("median") / F.lit(1_000_000.0)).alias("median_seconds")
     )
+    return means.join(medians, "player_id").select("player_id", "answers", "mean_seconds", "median_seconds")
 
 
 def approx_think_time_quantiles(moves: DataFrame, accuracy: int = 10_000) -> DataFrame:

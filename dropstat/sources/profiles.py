@@ -63,6 +63,13 @@ def is_end_marker(body: str | Column) -> Column:
     return F.coalesce(col_of(body).rlike(_EMPTY_ARRAY), F.lit(False))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    from dropstat.config import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shard_ends(pages: DataFrame) -> DataFrame:
     """One row per shard: ``end_page`` (NULL without an end marker) and ``max_page``."""
     return pages.groupBy("shard").agg(
@@ -107,7 +114,9 @@ def listed_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
 
     With ``strict=False`` such shards are left out instead, as a stream does with listings
     that are still arriving."""
-    ends = shard_ends(pages)
+    # One row per shard, written once with a reliable checkpoint: every later branch reads
+    # it instead of rescanning and re-matching the page bodies.
+    ends = _materialize(shard_ends(pages))
     problems = listing_problems(pages, ends).withColumnRenamed("page", "problem_page")
     checked = (
         pages.join(ends.select("shard", "end_page"), "shard")

@@ -71,3 +71,20 @@ def test_sessions_cross_chunks_and_keep_exact_gap(spark):
     with_start = session_starts(df, "k", "ts", 30 * 60, chunk_seconds=600)
     got = with_start.groupBy("k", "session_start").agg(F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"))
     assert {(r.k, r.session_start, r.e, r.n) for r in got.collect()} == brute_sessions(rows, 30 * 60)
+
+
+def test_exact_median_matches_python(spark):
+    import statistics
+
+    from dropstat.operators.quantiles import exact_median
+
+    rng = random.Random(23)
+    rows = []
+    for key in range(7):
+        n = rng.choice([1, 2, 3, 10, 101, 400])
+        rows += [(key, rng.choice([rng.randint(0, 50), rng.randint(-5_000_000, 90_000_000)])) for _ in range(n)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v", shift=8).collect()}
+    for key in range(7):
+        values = [v for k, v in rows if k == key]
+        assert got[key] == (len(values), statistics.median(values))
