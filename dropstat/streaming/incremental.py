@@ -1,6 +1,6 @@
 """Incrementally maintained results of a stream.
 
-Each micro-batch is written to a raw table partitioned by a coarse key ``part`` (a UTC day, or
+Each micro-batch is written to a raw table partitioned by a coarse key ``part`` (a block of UTC days, or
 a hash bucket of a game or a shard) and by the batch id. The result rows of every ``part``
 the batch touched are then recomputed from all raw rows of that ``part`` and overwrite just
 those result partitions. Because the recompute reads the durable raw table, and both writes

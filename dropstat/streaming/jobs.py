@@ -57,7 +57,9 @@ def file_stream(
 
 
 def _day(df: DataFrame) -> Column:
-    return utc_day_number("logged_at")
+    """The UTC week (7-day block of epoch days) of logged_at: every hour and day, and every
+    exact repeat of a row, falls inside one block, and weeks keep partitions few."""
+    return F.floor(utc_day_number("logged_at") / F.lit(7)).cast("int")
 
 
 def _game_bucket(df: DataFrame) -> Column:
@@ -69,7 +71,7 @@ def _with_part(df: DataFrame, part: Column) -> DataFrame:
 
 
 def dedup_view(spark, root) -> IncrementalView:
-    """Distinct move rows, all six columns compared; exact repeats share a day."""
+    """Distinct move rows, all six columns compared; exact repeats share a week."""
     return IncrementalView(
         spark, root, MOVE_LOG_SCHEMA, part_of=_day,
         compute=lambda raw: raw.distinct(),

@@ -70,3 +70,52 @@ def test_dedup_stream_keeps_one_of_each_row(spark, scratch):
     view.run(streams.file_stream(spark, folder, MOVE_LOG_SCHEMA, files_per_trigger=2))
     everything = spark.read.schema(MOVE_LOG_SCHEMA).parquet(folder)
     assert sorted_rows(view.result()) == sorted_rows(everything.distinct())
+
+
+def test_profile_stream_closes_shards_at_their_end_marker(spark, scratch):
+    import json
+
+    from dropstat.plans.profiles import users_table
+
+    schema = "shard bigint, page int, body string, fetched_at timestamp"
+
+    def page(shard, no, records):
+        body = records if isinstance(records, str) else json.dumps(
+            [{"id": i, "data": {"email": f"p{i}@example.com", "nat": "FI", "languages": ["fi", "en"]}} for i in records]
+        )
+        return (shard, no, body, T0 + timedelta(seconds=no))
+
+    arrivals = [
+        [page(0, 0, [1, 2]), page(1, 0, [5])],
+        [page(0, 1, "[ ]"), page(1, 1, [6])],
+        [page(0, 2, [3]), page(1, 2, "[]")],  # shard 0's stale page arrives after its end
+    ]
+    folder = os.path.join(scratch, "pages")
+    view = streams.profile_view(spark, os.path.join(scratch, "view"))
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        view.run(streams.file_stream(spark, folder, streams.PAGES_SCHEMA, files_per_trigger=1))
+    everything = spark.read.schema(streams.PAGES_SCHEMA).parquet(folder)
+    expected = users_table(everything).select(*streams.PROFILE_COLUMNS)
+    assert sorted_rows(view.result()) == sorted_rows(expected)
+    assert sorted({r.id for r in view.result().collect()}) == [1, 2, 5, 6]
+
+
+def test_csv_landing_stream_reads_each_file_once_and_quarantines(spark, scratch):
+    from dropstat.sources.csv_lines import parse_move_lines, quarantined_lines
+
+    header = "game_id,player_id,move_number,column,result"
+    files = {
+        "landing/a.csv": [header, "c1,1,1,2,", "c1,2,2,x,"],
+        "landing/b.csv": [header, "c2,3,1,1,", "c2,4,2"],
+    }
+    folder = os.path.join(scratch, "lines")
+    view = streams.csv_landing_view(spark, os.path.join(scratch, "view"))
+    for name, lines in files.items():
+        rows = [(name, i + 1, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, streams.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        view.run(streams.file_stream(spark, folder, streams.LINES_SCHEMA, files_per_trigger=1))
+    view.run(streams.file_stream(spark, folder, streams.LINES_SCHEMA, files_per_trigger=1))
+    everything = spark.read.schema(streams.LINES_SCHEMA).parquet(folder)
+    assert sorted_rows(view.result()) == sorted_rows(parse_move_lines(everything))
+    assert sorted_rows(view.result(output="quarantine")) == sorted_rows(quarantined_lines(everything))
