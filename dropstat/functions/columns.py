@@ -20,7 +20,7 @@ def col_of(name_or_col: str | Column) -> Column:
 
 
 def quoted(name: str) -> Column:
-    """Reference a column by its exact name, even when it holds dots, spaces or backticks."""
+    """Refer to a column by its exact name, even when it holds dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
