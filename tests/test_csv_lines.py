@@ -47,3 +47,43 @@ def test_quarantine_reasons(spark):
         4: "bad_integer", 5: "bad_integer", 6: "bad_integer", 7: "bad_integer",
         8: "field_count", 9: "field_count", 12: "missing_field",
     }
+
+
+def _python_parse(rows):
+    import re
+
+    plain = re.compile(r"^-?[0-9]+$")
+
+    def as_int(text):
+        if text is None or not plain.match(text):
+            return None
+        value = int(text)
+        return value if -(2**31) <= value < 2**31 else None
+
+    headers = {f: line for f, n, line in rows if n == 1}
+    parsed, bad = [], []
+    for f, n, line in rows:
+        if n == 1 or line.strip() == "" or line == headers.get(f):
+            continue
+        fields = [x[1:-1] if len(x) >= 2 and x.startswith('"') and x.endswith('"') else x for x in line.split(",")]
+        get = [fields[i] if i < len(fields) and fields[i] != "" else None for i in range(5)]
+        parsed.append((f, n, get[0], as_int(get[1]), as_int(get[2]), as_int(get[3]), get[4]))
+        if len(fields) != 5:
+            bad.append((f, n, line, "field_count"))
+        elif any(fields[i] == "" for i in range(4)):
+            bad.append((f, n, line, "missing_field"))
+        elif any(as_int(fields[i]) is None for i in (1, 2, 3)):
+            bad.append((f, n, line, "bad_integer"))
+    return parsed, bad
+
+
+def test_real_lines_match_python(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    for scale in ("sf0.01", "odd"):
+        path = f"{data_dir}/{scale}/move_csv_lines.parquet"
+        rows = [(r["file_name"], r["line_number"], r["line"]) for r in pq.read_table(path).to_pylist()]
+        parsed, bad = _python_parse(rows)
+        lines = spark.read.parquet(path)
+        assert sorted(map(tuple, parse_move_lines(lines).collect()), key=repr) == sorted(parsed, key=repr)
+        assert sorted(map(tuple, quarantined_lines(lines).collect())) == sorted(bad)
