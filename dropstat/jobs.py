@@ -101,7 +101,7 @@ def users_export(spark, data_dir):
     """Writes the stored users table as one CSV file and reads it back."""
     users = pipelines.load_users(store_of(spark), pages_of(spark, data_dir))
     root = export_root(spark)
-    pipelines.export_reports(spark, users, facts_of(spark, data_dir), root, with_users=True)
+    pipelines.export_users(spark, users, root)
     return pipelines.read_export(spark, root, "users_export", users)
 
 

@@ -55,6 +55,16 @@ def export_reports(
     frames = report_frames(users, facts)
     if with_users:
         frames["users_export"] = (users, None)
+    return export_frames(spark, frames, out_root)
+
+
+def export_users(spark: SparkSession, users: DataFrame, out_root: str) -> DataFrame:
+    """Dumps the profile dimension to ``out_root``/users_export as one UTF-8 CSV file."""
+    return export_frames(spark, {"users_export": (users, None)}, out_root)
+
+
+def export_frames(spark: SparkSession, frames: dict, out_root: str) -> DataFrame:
+    """Writes each named DataFrame to its own folder as one CSV file and lists the exports."""
     listing = []
     for name, (df, order) in frames.items():
         path = f"{out_root.rstrip('/')}/{name}"

@@ -97,3 +97,9 @@ def test_latest_profiles(spark, folder):
             best[r["id"]] = (key, r["data"].get("email"))
     got = {x.id: (x.email, x.versions) for x in jobs.users_latest(spark, folder).collect()}
     assert got == {i: (best[i][1], versions[i]) for i in best}
+
+
+def test_users_export_round_trips_every_row(spark, folder):
+    exported = jobs.users_export(spark, folder)
+    built = jobs.users_of(spark, folder).select(*exported.columns)
+    assert Counter(map(tuple, exported.collect())) == Counter(map(tuple, built.collect()))
