@@ -101,6 +101,9 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
         single.write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
+        # The writer trims outer spaces by default; exports keep text exactly as stored.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -117,6 +120,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str)
     return (
         spark.read.option("header", True)
         .option("nullValue", _NEVER_IN_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
         .schema(schema)

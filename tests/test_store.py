@@ -32,7 +32,8 @@ def test_tables_are_snappy_orc(spark, scratch):
 
 def test_export_is_one_utf8_file_with_header(spark, scratch):
     df = spark.createDataFrame(
-        [(1, "çağ", None), (2, "کاربر", "x,y"), (3, "Ёлка", "")], "id int, a string, b string"
+        [(1, "çağ", None), (2, "کاربر", "x,y"), (3, "Ёлка", ""), (4, " pad ", "a\nb")],
+        "id int, a string, b string",
     )
     path = os.path.join(scratch, "out")
     export_csv(df.repartition(3), path, [F.col("id")])
@@ -41,6 +42,6 @@ def test_export_is_one_utf8_file_with_header(spark, scratch):
     assert len(parts) == 1
     with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
-    assert lines[0] == "id,a,b" and len(lines) == 4 and lines[1].startswith("1,çağ,")
+    assert lines[0] == "id,a,b" and lines[1].startswith("1,çağ,")
     back = sorted(tuple(r) for r in read_csv_export(spark, path, df.schema).collect())
-    assert back == [(1, "çağ", None), (2, "کاربر", "x,y"), (3, "Ёлка", "")]
+    assert back == [(1, "çağ", None), (2, "کاربر", "x,y"), (3, "Ёлка", ""), (4, " pad ", "a\nb")]
