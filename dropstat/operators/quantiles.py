@@ -20,17 +20,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, key: str, value: str, shift: int = 20) -> DataFrame:
+def exact_median(
+    df: DataFrame, key: str, value: str, shift: int = 20, sum_of: str | None = None
+) -> DataFrame:
     """Per ``key``: ``n`` values and their median (the mean of the two middle values when
-    ``n`` is even), for an integer ``value`` column."""
-    vals = df.select(key, F.col(value).cast("bigint").alias("v")).where(F.col("v").isNotNull())
-    per_key = vals.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    ``n`` is even), for an integer ``value`` column. With ``sum_of``, also ``total``, the sum
+    of that column, taken from the same bucket counts so the input is read only twice."""
+    extra = [F.col(sum_of).alias("_s")] if sum_of else []
+    vals = df.select(key, F.col(value).cast("bigint").alias("v"), *extra).where(F.col("v").isNotNull())
+    bucket_aggs = [F.count(F.lit(1)).alias("c")] + ([F.sum("_s").alias("s")] if sum_of else [])
+    buckets = vals.groupBy(key, F.shiftright("v", shift).alias("b")).agg(*bucket_aggs)
+    key_aggs = [F.sum("c").alias("n")] + ([F.sum("s").alias("total")] if sum_of else [])
+    per_key = buckets.groupBy(key).agg(*key_aggs)
     targets = per_key.select(
         key, "n",
         F.floor((F.col("n") - 1) / 2).cast("bigint").alias("k1"),
         F.ceil((F.col("n") - 1) / 2).cast("bigint").alias("k2"),
     )
-    buckets = vals.groupBy(key, F.shiftright("v", shift).alias("b")).agg(F.count(F.lit(1)).alias("c"))
     by_bucket = Window.partitionBy(key).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("before", F.coalesce(F.sum("c").over(by_bucket), F.lit(0)))
     located = buckets.join(targets, key).where(
@@ -49,4 +55,7 @@ def exact_median(df: DataFrame, key: str, value: str, shift: int = 20) -> DataFr
         F.max(F.when((F.col("k1") >= F.col("lo")) & (F.col("k1") < F.col("hi")), F.col("v"))).alias("v1"),
         F.max(F.when((F.col("k2") >= F.col("lo")) & (F.col("k2") < F.col("hi")), F.col("v"))).alias("v2"),
     )
-    return picks.select(key, "n", ((F.col("v1") + F.col("v2")) / F.lit(2.0)).alias("median"))
+    medians = picks.select(key, "n", ((F.col("v1") + F.col("v2")) / F.lit(2.0)).alias("median"))
+    if sum_of:
+        medians = medians.join(per_key.select(key, "total"), key)
+    return medians

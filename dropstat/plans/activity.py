@@ -118,14 +118,13 @@ def think_time_stats(moves: DataFrame) -> DataFrame:
     their gaps in one buffer."""
     from dropstat.operators.quantiles import exact_median
 
-    gaps = answer_gaps(moves)
-    means = gaps.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("answers"), F.avg("gap").alias("mean_seconds")
+    stats = exact_median(answer_gaps(moves), "player_id", "gap_us", sum_of="gap")
+    return stats.select(
+        "player_id",
+        F.col("n").alias("answers"),
+        (F.col("total") / F.col("n")).alias("mean_seconds"),
+        (F.col("median") / F.lit(1_000_000.0)).alias("median_seconds"),
     )
-    medians = exact_median(gaps, "player_id", "gap_us").select(
-        "player_id", (F.col("median") / F.lit(1_000_000.0)).alias("median_seconds")
-    )
-    return means.join(medians, "player_id").select("player_id", "answers", "mean_seconds", "median_seconds")
 
 
 def approx_think_time_quantiles(moves: DataFrame, accuracy: int = 10_000) -> DataFrame:
