@@ -11,7 +11,9 @@ microseconds) and the middle ranks are found in two counting passes:
    them gives the two middle values.
 
 Both passes are hash aggregates with map-side partial counts, so no task ever sees more
-than one partial row per (key, value) from each map task.
+than one partial row per (key, value) from each map task. The (key, value) pairs are written
+once with a reliable checkpoint, so both passes read that narrow table instead of computing
+the input twice.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropstat.config import shared_root
+
 
 def exact_median(
     df: DataFrame, key: str, value: str, shift: int = 20, sum_of: str | None = None
@@ -28,6 +32,8 @@ def exact_median(
     of that column, taken from the same bucket counts so the input is read only twice."""
     extra = [F.col(sum_of).alias("_s")] if sum_of else []
     vals = df.select(key, F.col(value).cast("bigint").alias("v"), *extra).where(F.col("v").isNotNull())
+    shared_root(vals.sparkSession)
+    vals = vals.checkpoint(eager=True)
     bucket_aggs = [F.count(F.lit(1)).alias("c")] + ([F.sum("_s").alias("s")] if sum_of else [])
     buckets = vals.groupBy(key, F.shiftright("v", shift).alias("b")).agg(*bucket_aggs)
     key_aggs = [F.sum("c").alias("n")] + ([F.sum("s").alias("total")] if sum_of else [])
