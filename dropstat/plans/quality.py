@@ -12,38 +12,57 @@ MOVE_LOG_COLUMNS = ("game_id", "player_id", "move_number", "move_column", "resul
 
 
 def move_log_quality(moves: DataFrame) -> DataFrame:
-    """One row per named check with the number of offending rows, pairs or games."""
-    mn, mc, res = F.col("move_number"), F.col("move_column"), F.col("result")
-    simple = moves.agg(
-        count_where(F.col("game_id").isNull()).alias("null_game_id"),
-        count_where(F.col("player_id").isNull()).alias("null_player_id"),
-        count_where(mn.isNull()).alias("null_move_number"),
+    """One row per named check with the number of offending rows, pairs or games.
+
+    Two passes over the log. One rolls rows up per (game_id, move_number), then per game,
+    then to one row; every count is a sum or a min/max at each level, and the only distinct
+    count is of (player_id, move_column) within a pair, which map-side partial aggregation
+    bounds per task. The other counts distinct whole rows, shuffled by all columns so that
+    no key gathers them."""
+    gid, pid, mn, mc, res = (F.col(c) for c in ("game_id", "player_id", "move_number", "move_column", "result"))
+    per_pair = moves.groupBy("game_id", "move_number").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_where(pid.isNull()).alias("null_player_id"),
         count_where(mc.isNull() | (mc < 1) | (mc > 4)).alias("bad_column"),
-        count_where((mn < 1) | (mn > 16)).alias("move_out_of_range"),
         count_where(res.isNotNull() & ~res.isin(*STANDARD_RESULTS)).alias("odd_result"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("player_id", "move_column")).alias("variants"),
+        F.min(F.when(res == WIN, pid)).alias("winner_lo"),
+        F.max(F.when(res == WIN, pid)).alias("winner_hi"),
     )
-    distinct_rows = moves.select(*MOVE_LOG_COLUMNS).distinct().select(F.count(F.lit(1))).scalar()
-    conflicting = conflicting_moves(moves).select(F.count(F.lit(1))).scalar()
-    per_game = moves.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+    keyed = gid.isNotNull() & mn.isNotNull()
+    per_game = per_pair.groupBy("game_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(mn.isNull(), F.col("rows")).otherwise(0)).alias("null_move_number"),
+        F.sum(F.when((mn < 1) | (mn > 16), F.col("rows")).otherwise(0)).alias("move_out_of_range"),
+        F.sum("null_player_id").alias("null_player_id"),
+        F.sum("bad_column").alias("bad_column"),
+        F.sum("odd_result").alias("odd_result"),
+        count_where(keyed & (F.col("variants") > 1)).alias("conflicting_moves"),
         F.max((mn == 1).cast("int")).alias("has_first"),
-        F.count_distinct(F.when(res == WIN, F.col("player_id"))).alias("winners"),
+        F.min("winner_lo").alias("winner_lo"),
+        F.max("winner_hi").alias("winner_hi"),
     )
-    without_first = per_game.where(F.coalesce("has_first", F.lit(0)) == 0).select(F.count(F.lit(1))).scalar()
-    multi_winner = per_game.where(F.col("winners") > 1).select(F.count(F.lit(1))).scalar()
-    row = simple.select(
-        "*",
-        (F.col("rows") - distinct_rows).alias("exact_repeats"),
-        conflicting.alias("conflicting_moves"),
-        without_first.alias("games_without_move_1"),
-        multi_winner.alias("multi_winner_games"),
+    in_game = gid.isNotNull()
+    row = per_game.agg(
+        F.sum(F.when(gid.isNull(), F.col("rows")).otherwise(0)).alias("null_game_id"),
+        F.sum("null_player_id").alias("null_player_id"),
+        F.sum("null_move_number").alias("null_move_number"),
+        F.sum("bad_column").alias("bad_column"),
+        F.sum("move_out_of_range").alias("move_out_of_range"),
+        F.sum("rows").alias("rows"),
+        F.sum("conflicting_moves").alias("conflicting_moves"),
+        count_where(in_game & (F.coalesce("has_first", F.lit(0)) == 0)).alias("games_without_move_1"),
+        F.sum("odd_result").alias("odd_result"),
+        count_where(in_game & (F.col("winner_lo") < F.col("winner_hi"))).alias("multi_winner_games"),
     )
+    distinct_rows = moves.select(*MOVE_LOG_COLUMNS).distinct().select(F.count(F.lit(1))).scalar()
+    row = row.withColumn("exact_repeats", F.col("rows") - distinct_rows)
     checks = [
         "null_game_id", "null_player_id", "null_move_number", "bad_column", "move_out_of_range",
         "exact_repeats", "conflicting_moves", "games_without_move_1", "odd_result",
         "multi_winner_games",
     ]
-    pairs = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in checks)
+    pairs = ", ".join(f"'{c}', CAST(coalesce({c}, 0) AS BIGINT)" for c in checks)
     return row.select(F.expr(f"stack({len(checks)}, {pairs}) AS (check, offending)"))
 
 
