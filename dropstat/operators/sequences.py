@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropstat.config import shared_root
+
 HOUR = 3600
 DAY = 86400
 
@@ -45,6 +47,10 @@ def runs_of_flag(
             in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
     )
+    # Three branches read these rows; a reliable checkpoint computes the input and the chunk
+    # window once instead of once per branch.
+    shared_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     runs = (
         rows.where(F.col("_f"))
         .groupBy(key, "_chunk", "_breaks")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropstat.config import shared_root
 from dropstat.functions.columns import DRAW, LOSE, WIN, count_where, ratio
 from dropstat.operators.sequences import DAY, runs_of_flag
 
@@ -143,7 +144,10 @@ def nationality_matchups(facts: DataFrame, latest: DataFrame) -> DataFrame:
     pairings = per_game.groupBy("first_id", "second_id").agg(
         F.count(F.lit(1)).alias("games"), count_where(F.col("fw") == 1).alias("first_wins")
     )
-    nats = latest.select("id", "nat")
+    # Both lookups read one copy of (id, nat), written once with a reliable checkpoint, so
+    # the profile merge behind ``latest`` runs once rather than once per side.
+    shared_root(latest.sparkSession)
+    nats = latest.select("id", "nat").checkpoint(eager=True)
     first = nats.select(F.col("id").alias("first_id"), F.col("nat").alias("first_nat"))
     second = nats.select(F.col("id").alias("second_id"), F.col("nat").alias("second_nat"))
     named = pairings.join(first, "first_id", "left").join(second, "second_id", "left")
