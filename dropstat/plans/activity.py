@@ -6,7 +6,7 @@ time zone is. Weeks start on Monday 00:00 UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropstat.operators.sequences import HOUR, session_starts
@@ -75,20 +75,26 @@ def player_sessions(moves: DataFrame, gap_minutes: float = 30) -> DataFrame:
 
 def weekly_cohort_retention(moves: DataFrame) -> DataFrame:
     """Players grouped by the UTC week of their first row, and how many of them have rows in
-    each later week."""
+    each later week.
+
+    One pass: distinct (player, week) pairs, each player's first week by a window over their
+    weeks (at most one row per week, however active the player is), then counts per (cohort,
+    offset). Every player is active in their own first week, so a cohort's size is its count
+    at offset 0, read by a window over the small result rather than a second pass."""
     weeks = (
         moves.where(F.col("player_id").isNotNull())
         .select("player_id", utc_week_start("logged_at").alias("week"))
         .distinct()
     )
-    cohorts = weeks.groupBy("player_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = weeks.join(cohorts, "player_id").groupBy(
-        "cohort_week",
-        (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"),
-    ).agg(F.count(F.lit(1)).alias("active_players"))
-    return active.join(sizes, "cohort_week").select(
-        "cohort_week", "week_offset", "active_players", "cohort_size"
+    with_cohort = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("player_id")))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = with_cohort.groupBy("cohort_week", offset.alias("week_offset")).agg(
+        F.count(F.lit(1)).alias("active_players")
+    )
+    first_week = F.when(F.col("week_offset") == 0, F.col("active_players"))
+    return active.select(
+        "cohort_week", "week_offset", "active_players",
+        F.max(first_week).over(Window.partitionBy("cohort_week")).alias("cohort_size"),
     )
 
 
