@@ -83,9 +83,7 @@ def listing_problems(pages: DataFrame, ends: DataFrame | None = None) -> DataFra
     ``problem`` is 'no_end_marker' (page = highest page seen) or 'gap' (page = the lowest
     page number missing below the end marker)."""
     ends = ends if ends is not None else shard_ends(pages)
-    # The distinct pages below each end, one row per page, are read by both sides of the gap
-    # search; a reliable checkpoint scans the pages for them once.
-    present = _materialize(
+    present = (
         pages.select("shard", "page")
         .join(ends.select("shard", "end_page"), "shard")
         .where(F.col("page") < F.col("end_page"))
