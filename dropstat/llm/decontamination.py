@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dropstat.llm.arrays import chunks, mix, words
 from dropstat.llm.hash_filter import hash_filter
 
-#: Which of ten consecutive words each seed reads. Any two replaced words in 14 leave one intact.
+#: Which of ten consecutive words each seed reads. Any two replaced words in 14 leave a seed intact,
+#: and so do 99 of 100 choices of four in 20.
 MASKS = ("1101001101", "1110010011", "1010110101", "1001101011")
 SPAN = len(MASKS[0])
 #: A passage counts if this share of so many consecutive words agrees (of all its words, if it has fewer).
