@@ -8,14 +8,14 @@ least rank in each round until no pair is left to merge.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dropstat.llm.arrays import Texts, byte_hash, chunks, join_slices
 
@@ -88,10 +88,10 @@ class Tokenizer:
         return {"tokens": self.tokens}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Tokenizer:
-        """Reads a rank file: a base64 token and its rank on each line, ranks counting from 0."""
-        lines = (row.value.split() for row in spark.read.text(path).collect())
-        ranked = sorted((int(line[1]), base64.b64decode(line[0])) for line in lines if line)
+    def load(cls, path: str) -> Tokenizer:
+        """Reads a rank file of this machine: a base64 token and its rank on each line, from 0."""
+        with open(path, "rb") as file:
+            ranked = sorted((int(line[1]), base64.b64decode(line[0])) for line in map(bytes.split, file) if line)
         if [rank for rank, _ in ranked] != list(range(len(ranked))):
             raise ValueError(f"{path}: ranks must count from 0 without gaps")
         return cls([token for _, token in ranked])
@@ -233,26 +233,30 @@ def _slot(pair: np.ndarray, probe: int) -> np.ndarray:
     return ((mixed >> np.uint64(64 - _SLOT_BITS)).astype(np.int64) + probe) & ((1 << _SLOT_BITS) - 1)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``tokens`` (an array of token ids) of every text; null texts count as empty."""
+def encode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``tokens`` (an array of token ids) of every text; null texts count as empty.
+
+    An input column named ``tokens`` gives way to the new one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    keep = [c for c in keep if c != "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (part for batch in batches for part in chunks(batch, text_col))
         for rows, ids, offsets in shared.value.encode(slices):
-            yield pa.record_batch({id_col: rows.column(id_col), "tokens": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)})
+            tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+            yield pa.record_batch([*rows.select(keep).columns, tokens], [*keep, "tokens"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, tokens array<int>")
+    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*dict.fromkeys((*keep, text_col))).mapInArrow(run, f"{schema}tokens array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encoded`` with one more column, ``decoded``: the bytes that its ``tokens`` stand for (null: none).
 
-    An input that has a column ``decoded`` already is an error.
+    An input column named ``decoded`` gives way to the new one.
     """
-    if "decoded" in encoded.columns:
-        raise ValueError("the input already has a column named decoded")
+    encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

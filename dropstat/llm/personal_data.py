@@ -172,14 +172,18 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Where spans overlap, the one that begins first (the longer of two) gives the label for all.
     """
-    spans = personal_spans(docs, id_col, text_col).where(F.size("spans") > 0).select(F.col("text_hash").alias("__text"), F.col("spans").alias("__spans")).dropDuplicates(["__text"])
+    text_hash, found_col = ("_" * max(map(len, docs.columns)) + name for name in ("text", "spans"))  # no column has these names
+    spans = (
+        personal_spans(docs, id_col, text_col).where(F.size("spans") > 0)
+        .select(F.col("text_hash").alias(text_hash), F.col("spans").alias(found_col)).dropDuplicates([text_hash])
+    )
 
     columns, place = docs.columns, docs.columns.index(text_col)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, found in zip(batch.column(text_col), batch.column("__spans"), strict=True):
+            for text, found in zip(batch.column(text_col), batch.column(found_col), strict=True):
                 text, parts, at = text.as_py(), [], 0
                 for span in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
                     if span["start"] >= at:
@@ -188,4 +192,4 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                 texts.append(text if text is None else "".join(parts) + text[at:])
             yield batch.select(columns).set_column(place, text_col, pa.array(texts, pa.string()))
 
-    return docs.withColumn("__text", F.xxhash64(text_col)).join(spans, "__text", "left").select(*columns, "__spans").mapInArrow(replace, docs.schema)
+    return docs.withColumn(text_hash, F.xxhash64(text_col)).join(spans, text_hash, "left").select(*columns, found_col).mapInArrow(replace, docs.schema)
