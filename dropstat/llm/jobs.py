@@ -20,6 +20,7 @@ from dropstat.llm import (
     personal_data,
     quality,
     repeated_spans,
+    suffix_dedup,
     vector_search,
 )
 
@@ -112,6 +113,12 @@ def text_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.grade(docs, quality_model(docs, _table(spark, data_dir, "labels")))
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document's bytes without the strings of 400 bytes that occur more than once."""
+    left = suffix_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document whose members are linked by nine in ten shared three-word shingles."""
     return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"))
