@@ -25,9 +25,9 @@ BUCKETS, FEATURES = 1 << 20, 400
 STEMS = (5, 6, 7)
 #: A feature counts only if at least so many rated texts have it.
 MIN_TEXTS = 8
-ROUNDS, STEP, SHRINK = 400, 0.05, 1e-3
+ROUNDS, STEP, SHRINK = 400, 0.05, 2e-4
 #: A text is kept if it reaches the highest grade with at least this probability.
-KEEP = 0.4
+KEEP = 0.5
 
 #: Bytes that are no part of a bare word: ASCII but for letters and digits.
 BARE = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
