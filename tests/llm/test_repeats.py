@@ -27,7 +27,8 @@ def _corpus(seed: int) -> list[str | None]:
             near = texts[-1].split(" ")
             near[pick.randrange(len(near))] = "edit"
             texts += [" ".join(near), texts[-1]]
-    return [*texts, "la " * 400, "la " * 500]
+    counting = [" ".join(f"n{i}" for i in range(n)) for n in range(1, 25)]  # each one word longer than the last
+    return [*texts, "la " * 400, "la " * 500, *counting]
 
 
 @pytest.mark.parametrize("window", [12, 50])
