@@ -4,7 +4,7 @@ Suffixes that share a long prefix must meet in one sorted array. The places wher
 dealt out so that they do: each window of ``WINDOW`` bytes goes where the least hash of the short
 strings in it (its anchor) sends it, and equal windows have equal anchors. Windows around one
 anchor lie side by side and travel as one stretch of text; stretches whose anchor occurs once
-in the corpus can't repeat and stay behind. Each range of anchors then gets its suffix array by
+in the corpus can't repeat and stay behind, and of equal stretches one is sorted. Each range of anchors then gets its suffix array by
 the difference-cover algorithm: sort the triples that begin at two of three positions, recurse on
 their names, and merge the remaining suffixes. Neighbours in the array that agree in their first
 ``WINDOW`` bytes are repeats.
@@ -17,15 +17,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropstat.llm.arrays import Texts, byte_hash, chunks, spread, window_anchors
+from dropstat.llm.arrays import Texts, byte_hash, chunks, mix, spread, window_anchors
 from dropstat.llm.hash_filter import hash_filter
 
 WINDOW = 400
 #: Bytes of an anchor, and bytes of text that one suffix array should cover.
-ANCHOR, ARRAY_BYTES = 32, 1 << 20
+ANCHOR, ARRAY_BYTES = 32, 1 << 18
 
 
 def suffix_array(values: np.ndarray) -> np.ndarray:
@@ -33,29 +33,31 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: values[i:].tolist()), np.int64)
-    padded = np.concatenate((values.astype(np.int64), np.zeros(3, np.int64)))
-    sample = np.concatenate((np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)))  # an end of its own parts the two halves
-    triples = _order((padded[sample], padded[sample + 1], padded[sample + 2]))
+    padded = np.concatenate((values, np.zeros(3, values.dtype)))
+    # an end of its own parts the two halves of the sample
+    sample = np.concatenate((np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)))
+    triples = _pack(padded[sample], padded[sample + 1], padded[sample + 2])
+    order = np.argsort(triples)
+    triples = triples[order]
     new = np.ones(len(sample), bool)
-    new[1:] = False
-    for shift in range(3):
-        column = padded[sample[triples] + shift]
-        new[1:] |= column[1:] != column[:-1]
-    names = np.empty(len(sample), np.int64)
-    names[triples] = np.cumsum(new)
-    order = triples if new.all() else suffix_array(names)
-    rank = np.zeros(n + 3, np.int64)
-    rank[sample[order]] = np.arange(1, len(order) + 1)
+    np.not_equal(triples[1:], triples[:-1], out=new[1:])
+    if not new.all():
+        names = np.empty(len(sample), np.int32)
+        names[order] = np.cumsum(new)
+        order = suffix_array(names)
     sampled = sample[order]
+    rank = np.zeros(n + 3, np.int32)
+    rank[sampled] = np.arange(1, len(order) + 1)
     sampled = sampled[sampled < n]
-    rest = np.arange(0, n, 3)
-    rest = rest[_order((padded[rest], rank[rest + 1]))]
     # How many sampled suffixes of either kind come before each of the rest.
-    one, two = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    wide = len(sample) + 2
-    before = np.searchsorted(padded[one] * wide + rank[one + 1], padded[rest] * wide + rank[rest + 1])
-    _, pair = np.unique(np.concatenate((padded[two] * (padded.max() + 1) + padded[two + 1], padded[rest] * (padded.max() + 1) + padded[rest + 1])), return_inverse=True)
-    before += np.searchsorted(pair[: len(two)] * wide + rank[two + 2], pair[len(two) :] * wide + rank[rest + 2])
+    rest, one = np.arange(0, n, 3), sampled % 3 == 1
+    one, two = sampled[one], sampled[~one]
+    keys = _pack(padded[(both := np.concatenate((one, rest)))], rank[both + 1])
+    order = np.argsort(keys[len(one) :])
+    rest = rest[order]
+    before = np.searchsorted(keys[: len(one)], keys[len(one) :][order])
+    keys = _pack(padded[(both := np.concatenate((two, rest)))], padded[both + 1], rank[both + 2])
+    before += np.searchsorted(keys[: len(two)], keys[len(two) :])
     result = np.empty(n, np.int64)
     at = before + np.arange(len(rest))
     result[at] = rest
@@ -65,15 +67,17 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def _order(columns: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Sorts by the first column, then the next; in one pass if they fit in 63 bits together."""
-    bits = [int(c.max(initial=0)).bit_length() for c in columns]
-    if sum(bits) > 63:
-        return np.lexsort(columns[::-1])
-    packed = columns[0]
-    for column, width in zip(columns[1:], bits[1:], strict=True):
-        packed = packed << width | column
-    return np.argsort(packed, kind="stable")
+def _pack(*columns: np.ndarray) -> np.ndarray:
+    """One number for each row of the columns, in the order of the rows."""
+    packed, used = columns[0].astype(np.int64), int(columns[0].max(initial=0)).bit_length()
+    for column in columns[1:]:
+        bits = int(column.max(initial=0)).bit_length()
+        if used + bits > 63:
+            packed = np.unique(packed, return_inverse=True)[1]
+            used = len(packed).bit_length()
+        packed = packed << bits | column
+        used += bits
+    return packed
 
 
 def _stretches(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -93,10 +97,11 @@ def _stretches(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]
 def _repeats(table: pa.Table, window: int) -> pa.Table:
     """The byte ranges of each stretch that are covered by windows which occur more than once."""
     merged = table.group_by("stretch", use_threads=False).aggregate([("copies", "sum"), ("text", "first")])
+    merged = merged.filter(pc.is_valid(merged.column("text_first")))
     text = merged.column("text_first").combine_chunks().cast(pa.large_binary())
     size = pc.binary_length(text).to_numpy().astype(np.int64)
     start = np.concatenate(([0], np.cumsum(size + 1)))
-    values = np.zeros(start[-1], np.int64)
+    values = np.zeros(start[-1], np.int32)
     flat = np.frombuffer(text.buffers()[2], np.uint8)[: size.sum()]
     inside = np.ones(len(values), bool)
     inside[start[1:] - 1] = False
@@ -126,30 +131,46 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row_hash"), F.col(text_col).alias("text"))
 
+    def place_of(rows: pa.RecordBatch, texts: Texts, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return mix(rows.column("row_hash").to_numpy().view(np.uint64)[row] + (first - texts.offsets[row]).astype(np.uint64))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_stretches(texts, window, anchor)[1] for _, texts in chunks(batch)]
-            anchors, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.record_batch({"anchor": anchors.view(np.int64), "n": n})
-
-    seen = texts.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
-    shared = hash_filter(seen, "anchor")
-    arrays = max(1, seen.count() * 2 * window // ARRAY_BYTES)
+            for rows, texts in chunks(batch):
+                row, anchors, first, windows, stretch = _stretches(texts, window, anchor)
+                stretch, one, copies = np.unique(stretch, return_index=True, return_counts=True)
+                yield pa.record_batch({
+                    "anchor": anchors[one].view(np.int64), "stretch": stretch.view(np.int64), "copies": copies,
+                    "size": windows[one] + window - 1, "place": place_of(rows, texts, row[one], first[one]).view(np.int64),
+                })
+
+    around = Window.partitionBy("anchor")
+    known = (
+        texts.mapInArrow(count, "anchor long, stretch long, copies long, size long, place long").repartition("anchor")
+        .groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"), F.max("size").alias("size"), F.min("place").alias("place"))
+        .withColumn("all_copies", F.sum("copies").over(around)).withColumn("kinds", F.count("*").over(around))
+        .where("all_copies > 1").checkpoint()
+    )
+    # A stretch that has its anchor to itself has nothing to be sorted against: its copies repeat all of it.
+    compared, alone = known.where("kinds > 1"), known.where("kinds = 1").select("stretch", F.lit(0).cast("long").alias("low"), F.col("size").alias("high"))
+    arrays = 1 + (compared.agg(F.sum("size")).collect()[0][0] or 0) // ARRAY_BYTES
+    shown = hash_filter(compared, "place")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in chunks(batch):
-                _, anchors, first, windows, stretch = _stretches(texts, window, anchor)
-                keep = np.flatnonzero(shared.value(anchors))
-                stretch, one, copies = np.unique(stretch[keep], return_index=True, return_counts=True)
-                first, size = first[keep[one]], windows[keep[one]] + window - 1
+            for rows, texts in chunks(batch):
+                row, anchors, first, windows, stretch = _stretches(texts, window, anchor)
+                keep = np.flatnonzero(shown.value(place_of(rows, texts, row, first)))
+                size = windows[keep] + window - 1
                 ends = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
-                text = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[spread(first, size)])])
-                yield pa.record_batch({"array": (anchors[keep[one]] % np.uint64(arrays)).astype(np.int32), "stretch": stretch.view(np.int64), "copies": copies, "text": text})
+                text = pa.Array.from_buffers(pa.binary(), len(keep), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[spread(first[keep], size)])])
+                yield pa.record_batch({"anchor": anchors[keep].view(np.int64), "stretch": stretch[keep].view(np.int64), "copies": np.zeros(len(keep), np.int64), "text": text})
 
     ranges = (
-        texts.select("text").mapInArrow(gather, "array int, stretch long, copies long, text binary")
-        .groupBy("array").applyInArrow(lambda t: _repeats(t, window), "stretch long, low long, high long").checkpoint()
+        texts.mapInArrow(gather, "anchor long, stretch long, copies long, text binary")
+        .unionByName(compared.select("anchor", "stretch", "copies", F.lit(None).cast("binary").alias("text")))
+        .groupBy(F.pmod("anchor", F.lit(arrays)).alias("array")).applyInArrow(lambda t: _repeats(t, window), "stretch long, low long, high long")
+        .unionByName(alone).checkpoint()
     )
     repeated = hash_filter(ranges, "stretch")
 
