@@ -76,10 +76,10 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - total[:, None], -50, 50)))
 
 
-def fit_ordinal(features: np.ndarray, texts: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> OrdinalModel:
     """Fits weights and thresholds by gradient steps on the cumulative logistic likelihood.
 
-    ``features[i]`` is a bucket that text ``texts[i]`` has. Only features that go most clearly
+    Text ``i`` has the buckets ``features[offsets[i]:offsets[i + 1]]``. Only features that go most clearly
     with the grade get a weight, so a long text's many rare words add no noise. With fewer than
     two grades every text gets the one there is.
     """
@@ -88,17 +88,21 @@ def fit_ordinal(features: np.ndarray, texts: np.ndarray, grades: np.ndarray) ->
     n = len(grades)
     if n == 0 or grades.min() == top:
         return OrdinalModel(weights, np.full(top, -50.0))
-    having = np.bincount(features, minlength=len(weights))
-    centred = grades - grades.mean()
-    signal = np.abs(np.bincount(features, centred[texts], len(weights))) / np.sqrt(np.maximum(having * (1 - having / n), 1e-9) + 1)
+    having, signal, centred = np.zeros_like(weights), np.zeros_like(weights), grades - grades.mean()
+    for i in range(n):
+        own = features[offsets[i] : offsets[i + 1]]  # each bucket once
+        having[own] += 1
+        signal[own] += centred[i]
+    signal = np.abs(signal) / np.sqrt(np.maximum(having * (1 - having / n), 1e-9) + 1)
     signal[(having < MIN_TEXTS) | (having > n - MIN_TEXTS)] = 0
     chosen = np.sort(np.argsort(-signal, kind="stable")[:FEATURES])
     chosen = chosen[signal[chosen] > 4 * grades.std()]
     place = np.full(len(weights), -1)
     place[chosen] = np.arange(len(chosen))
     cells = np.zeros((n, len(chosen)), np.float32)
-    use = place[features] >= 0
-    cells[texts[use], place[features[use]]] = 1
+    for i in range(n):
+        own = place[features[offsets[i] : offsets[i + 1]]]
+        cells[i, own[own >= 0]] = 1
     above = np.arange(1, top + 1)
     share = np.clip([(grades >= k).mean() for k in above], 1e-6, 1 - 1e-6)
     start = -np.log(share / (1 - share))
@@ -142,9 +146,11 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
 
     described = docs.select(F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(describe, "key long, features array<int>")
     table = described.join(rated, "key").orderBy("key", "grade").limit(2 * sample).select("grade", "features").toArrow().combine_chunks()
-    sizes = table["features"].combine_chunks().value_lengths().to_numpy() if len(table) else np.empty(0, np.int64)
-    found = table["features"].combine_chunks().flatten().to_numpy() if len(table) else np.empty(0, np.int64)
-    return fit_ordinal(found, np.repeat(np.arange(len(table)), sizes), table["grade"].to_numpy().astype(np.int64))
+    grades = table["grade"].to_numpy().astype(np.int64)
+    if not len(table):
+        return fit_ordinal(np.empty(0, np.int32), np.zeros(1, np.int64), grades)
+    lists = table["features"].combine_chunks()
+    return fit_ordinal(lists.values.to_numpy(), lists.offsets.to_numpy(), grades)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
