@@ -6,6 +6,8 @@ by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from dropstat.operators import outcomes
 from dropstat.operators.reshape import flatten_nested, pivot_sequence
 from dropstat.plans import activity, games, pipelines, players, profiles, quality, reports
 from dropstat.sources import csv_lines, profiles as profile_source
-from dropstat.sources.store import TableStore
+from dropstat.sources.store import TableStore, export_csv, read_csv_export
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,8 +43,15 @@ def store_of(spark: SparkSession) -> TableStore:
     return TableStore(spark, f"{shared_root(spark)}/dropstat/tables")
 
 
-def export_root(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/dropstat/exports/{new_run_id()}"
+def export_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the CSV exports of an input folder lie; each run overwrites those of the last."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/dropstat/exports/{source}"
+
+
+def _exported(spark: SparkSession, data_dir: str, name: str, report: DataFrame, order: list | None = None) -> DataFrame:
+    path = export_csv(report, f"{export_root(spark, data_dir)}/{name}", order)
+    return read_csv_export(spark, path, report.schema)
 
 
 # Fact table and outcomes
@@ -76,15 +85,19 @@ def user_game_info_restart(spark, data_dir):
 # Reports
 
 def opening_outcomes(spark, data_dir):
-    return reports.opening_outcomes(facts_of(spark, data_dir))
+    """Writes the report as a CSV file and reads it back, as the next two do."""
+    report = reports.opening_outcomes(facts_of(spark, data_dir))
+    return _exported(spark, data_dir, "opening_outcomes", report, [F.col("first_game_move").asc_nulls_first()])
 
 
 def games_by_nationality(spark, data_dir):
-    return reports.games_by_nationality(users_of(spark, data_dir), facts_of(spark, data_dir))
+    report = reports.games_by_nationality(users_of(spark, data_dir), facts_of(spark, data_dir))
+    return _exported(spark, data_dir, "games_by_nationality", report)
 
 
 def single_game_players(spark, data_dir):
-    return reports.single_game_players(users_of(spark, data_dir), facts_of(spark, data_dir))
+    report = reports.single_game_players(users_of(spark, data_dir), facts_of(spark, data_dir))
+    return _exported(spark, data_dir, "single_game_players", report)
 
 
 def nationality_outcomes(spark, data_dir):
@@ -93,21 +106,21 @@ def nationality_outcomes(spark, data_dir):
 
 def reports_to_csv(spark, data_dir):
     return pipelines.export_reports(
-        spark, users_of(spark, data_dir), facts_of(spark, data_dir), export_root(spark), with_users=False
+        spark, users_of(spark, data_dir), facts_of(spark, data_dir), export_root(spark, data_dir), with_users=False
     )
 
 
 def users_export(spark, data_dir):
     """Writes the stored users table as one CSV file and reads it back."""
     users = pipelines.load_users(store_of(spark), pages_of(spark, data_dir))
-    root = export_root(spark)
+    root = export_root(spark, data_dir)
     pipelines.export_users(spark, users, root)
     return pipelines.read_export(spark, root, "users_export", users)
 
 
 def refresh_all(spark, data_dir):
     return pipelines.refresh_all(
-        spark, store_of(spark), pages_of(spark, data_dir), moves_of(spark, data_dir), export_root(spark)
+        spark, store_of(spark), pages_of(spark, data_dir), moves_of(spark, data_dir), export_root(spark, data_dir)
     )
 
 

@@ -20,7 +20,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``component`` of every vertex: the smallest vertex id reachable from it.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Each round
@@ -35,7 +35,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
     und = _cut(und)
     labels = _cut(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         via_edges = und.join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy("a").agg(
             F.min("label").alias("near")
         )
@@ -54,7 +54,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = hop
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def pagerank(
@@ -62,7 +61,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank ``score`` of every vertex over weighted directed edges (``src``, ``dst``,
     ``weight``). Vertices without out-edges spread their score evenly over all vertices;
@@ -80,7 +78,7 @@ def pagerank(
     has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     scores = _cut(ids.withColumn("score", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         dangling = (
             scores.join(has_out, "id", "left").where(F.col("has_out").isNull())
             .select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
@@ -101,4 +99,3 @@ def pagerank(
         scores = updated
         if delta is not None and delta <= tolerance:
             return scores
-    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")

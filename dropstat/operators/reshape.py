@@ -156,9 +156,6 @@ def token_remover(token: str = "data_", anywhere: bool = True) -> Callable[[str]
     return rename
 
 
-MAX_PIVOT_VALUES = 10000
-
-
 def pivot_sequence(
     df: DataFrame,
     keys: Sequence[str],
@@ -174,17 +171,11 @@ def pivot_sequence(
     Each cell is ``aggregate`` (default ``max``) of ``value`` over the rows of that step, so
     repeated steps resolve to the largest value. With ``steps`` given, the columns are exactly
     those steps and other steps are ignored. With ``steps=None`` the distinct steps are
-    discovered from the data by one small distinct job (at most ``MAX_PIVOT_VALUES``); a NULL
-    step then gets a column named ``null``. Integer steps are zero-padded to ``width`` digits.
+    discovered from the data by one distinct job; a NULL step then gets a column named ``null``. Integer steps are zero-padded to ``width`` digits.
     """
     step_col = col_of(step)
     if steps is None:
-        found = (
-            df.select(step_col.alias("s")).distinct().orderBy(F.col("s").asc_nulls_first())
-            .limit(MAX_PIVOT_VALUES + 1).collect()
-        )
-        if len(found) > MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {MAX_PIVOT_VALUES} distinct values of {step!r} to pivot")
+        found = df.select(step_col.alias("s")).distinct().orderBy(F.col("s").asc_nulls_first()).collect()
         steps = [r["s"] for r in found]
     steps = list(steps)
 

@@ -35,7 +35,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
         "file_name", F.col("line").alias("header")
     )
     candidates = lines.where(
-        (F.col("line_number") != 1) & (F.trim(F.col("line")) != "")
+        (F.col("line_number") != 1) & F.col("line").rlike(r"\S")
     )
     records = candidates.join(headers, "file_name", "left").where(
         F.col("header").isNull() | (F.col("line") != F.col("header"))
@@ -89,11 +89,3 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
         .select("file_name", "line_number", "line", quarantine_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-
-
-def split_clean_and_quarantined(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (all typed rows, quarantined lines)."""
-    recs = record_lines(lines).withColumn("reason", quarantine_reason())
-    typed = recs.select("file_name", "line_number", *typed_fields())
-    bad = recs.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
-    return typed, bad

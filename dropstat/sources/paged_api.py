@@ -7,8 +7,9 @@ over the next ``wave_pages`` pages of every still-open shard, and its rows ``(sh
 body, error, fetched_at)`` are appended to a table in the shared folder, so later steps never
 fetch again. After each wave the driver reads one row per open shard: the lowest end-marker
 page and the lowest failed page. A shard closes at its first empty page; a failed page below
-it fails the load with the shard and page named, and so does reaching ``max_pages`` without
-an end marker. Waves bound the load on the API: at most ``wave_pages`` requests per shard
+it fails the load with the shard and page named, and so does reaching ``max_pages``, where one
+is given, without an end marker. Of a page that was fetched more than once the newest copy
+counts, so a load can simply be run again after a failure. Waves bound the load on the API: at most ``wave_pages`` requests per shard
 are in flight per wave.
 
 The URL template takes ``{shard}`` and ``{page}``; ``file://`` URLs work without a server.
@@ -92,13 +93,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedJsonSource)
 
 
+def _newest(fetched: DataFrame) -> DataFrame:
+    newest = fetched.groupBy("shard", "page").agg(F.max_by(F.struct("body", "error", "fetched_at"), "fetched_at").alias("copy"))
+    return newest.select("shard", "page", "copy.*")
+
+
 def fetch_listing(
     spark: SparkSession,
     url_template: str,
     shards: list[int],
     store_path: str,
     wave_pages: int = 16,
-    max_pages: int = 100_000,
+    max_pages: int | None = None,
     pages_per_task: int = 4,
     timeout: float = 30.0,
     retries: int = 2,
@@ -110,11 +116,11 @@ def fetch_listing(
     open_shards = sorted(set(shards))
     first = 0
     while open_shards:
-        if first >= max_pages:
+        if max_pages is not None and first >= max_pages:
             raise RuntimeError(
                 f"no end marker within {max_pages} pages for shards {open_shards[:10]}"
             )
-        count = min(wave_pages, max_pages - first)
+        count = wave_pages if max_pages is None else min(wave_pages, max_pages - first)
         wave = (
             spark.read.format("paged_json")
             .option("url", url_template)
@@ -127,7 +133,8 @@ def fetch_listing(
             .load()
         )
         wave.write.mode("append").parquet(store_path)
-        fetched = spark.read.schema(FETCH_SCHEMA).parquet(store_path).where(F.col("shard").isin(open_shards))
+        in_wave = (F.col("page") >= first) & (F.col("page") < first + count) & F.col("shard").isin(open_shards)
+        fetched = _newest(spark.read.schema(FETCH_SCHEMA).parquet(store_path).where(in_wave))
         status = fetched.groupBy("shard").agg(
             F.min(F.when(F.col("error").isNull() & is_end_marker("body"), F.col("page"))).alias("end_page"),
             F.min(F.when(F.col("error").isNotNull(), F.col("page"))).alias("failed_page"),
@@ -141,5 +148,5 @@ def fetch_listing(
                 still_open.append(row["shard"])
         open_shards = sorted(still_open)
         first += count
-    stored = spark.read.schema(FETCH_SCHEMA).parquet(store_path)
+    stored = _newest(spark.read.schema(FETCH_SCHEMA).parquet(store_path))
     return stored.where(F.col("error").isNull()).select("shard", "page", "body", "fetched_at")

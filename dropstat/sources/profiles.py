@@ -140,12 +140,19 @@ def listed_pages(pages: DataFrame, strict: bool = True) -> DataFrame:
 
 def parse_records(listed: DataFrame, schema: T.StructType = PROFILE_RECORD_SCHEMA) -> DataFrame:
     """One row per record of each listed page: shard, page, fetched_at, slot (0-based position
-    in the page's array) and ``record``, the parsed struct. Repeats are kept."""
+    in the page's array) and ``record``, the parsed struct. Repeats are kept. A page whose body
+    is not a JSON array of records fails the job, which names the shard and the page."""
+    message = F.format_string(
+        "profile listing of shard %s is unusable: page %s can't be parsed",
+        F.col("shard").cast("string"),
+        F.col("page").cast("string"),
+    )
+    records = F.coalesce(F.from_json("body", T.ArrayType(schema)), F.raise_error(message))
     return listed.select(
         "shard",
         "page",
         "fetched_at",
-        F.posexplode(F.from_json("body", T.ArrayType(schema))).alias("slot", "record"),
+        F.posexplode(records).alias("slot", "record"),
     )
 
 

@@ -15,6 +15,7 @@ to the operator, since a reader may still be scanning one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,8 +60,10 @@ class TableStore:
         """(path, format) of the newest committed version, or None if there is none."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits(name))
-        except Exception:  # no commit log yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # no commit log yet
+                return None
+            raise
         row = log.orderBy(F.col("version").desc()).select("path", "format").limit(1).collect()
         return (row[0]["path"], row[0]["format"]) if row else None
 

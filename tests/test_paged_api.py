@@ -48,3 +48,20 @@ def test_no_end_marker_before_cap_fails(spark, scratch):
     write_pages(scratch, 0, {p: [p] for p in range(6)})
     with pytest.raises(RuntimeError, match="no end marker"):
         fetch_listing(spark, url(scratch), [0], os.path.join(scratch, "store"), wave_pages=2, max_pages=4, retries=0)
+
+
+def test_load_can_run_again_after_a_page_is_repaired(spark, scratch):
+    store = os.path.join(scratch, "store")
+    write_pages(scratch, 0, {0: [1], 2: "[]"})
+    with pytest.raises(RuntimeError, match="shard 0 failed at page 1"):
+        fetch_listing(spark, url(scratch), [0], store, retries=0)
+    write_pages(scratch, 0, {1: [2]})
+    for _ in range(2):
+        assert ids(fetch_listing(spark, url(scratch), [0], store, retries=0)) == [1, 2]
+
+
+def test_unparseable_page_fails_naming_it(spark, scratch):
+    write_pages(scratch, 4, {0: [1], 1: '[{"id": 2, "data": {', 2: [3], 3: "[]"})  # cut off on purpose
+    pages = fetch_listing(spark, url(scratch), [4], os.path.join(scratch, "store"))
+    with pytest.raises(Exception, match="shard 4 is unusable: page 1"):
+        ids(pages)

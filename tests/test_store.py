@@ -45,3 +45,20 @@ def test_export_is_one_utf8_file_with_header(spark, scratch):
     assert lines[0] == "id,a,b" and lines[1].startswith("1,çağ,")
     back = sorted(tuple(r) for r in read_csv_export(spark, path, df.schema).collect())
     assert back == [(1, "çağ", None), (2, "کاربر", "x,y"), (3, "Ёлка", ""), (4, " pad ", "a\nb")]
+
+
+def test_only_a_missing_log_counts_as_no_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert store.current("none") is None
+    with pytest.raises(Exception):
+        TableStore(spark, "nowhere://store").current("t")
+
+
+def test_reports_overwrite_their_last_export(spark, data_dir):
+    from dropstat import jobs
+
+    for _ in range(2):
+        report = jobs.opening_outcomes(spark, f"{data_dir}/sf0.001").collect()
+    path = f"{jobs.export_root(spark, f'{data_dir}/sf0.001')}/opening_outcomes".removeprefix("file:")
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 1 and len(report) == sum(1 for _ in open(os.path.join(path, parts[0]), encoding="utf-8")) - 1
