@@ -16,37 +16,39 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block of candidates and of queries, and dimensions that are summed at a time.
 CANDIDATES, QUERIES, DIMENSIONS = 4096, 512, 16
+#: Once no more than this share of the pairs is left, they are kept as a list instead of a table.
+COMPACT = 1 / 16
 
 
 def _search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best candidates of each query in one block, as (query, candidate, score) positions."""
     columns = np.ascontiguousarray(rows.T)  # one dimension after another
-    depth = columns.shape[0]
+    depth = len(columns)
     rest = lambda x: np.sqrt(np.concatenate((np.cumsum(x[:, ::-1] ** 2, 1)[:, ::-1], np.zeros((len(x), 1))), 1))
     rest_rows, rest_queries = rest(rows), rest(queries)
-    first = min(DIMENSIONS, depth)
-    score = queries[:, :first] @ columns[:first]
-    score[query_ids[:, None] == ids] = -np.inf
-    query, row = np.nonzero(score > -np.inf)
+    score = np.where(query_ids[:, None] == ids, -np.inf, 0.0)
+    alive = score == 0
+    least = np.full(len(queries), -np.inf)
+    at = 0
+    while at < depth and alive.mean() > COMPACT:
+        to = min(at + DIMENSIONS, depth)
+        score += queries[:, at:to] @ columns[at:to]
+        at = to
+        left = np.outer(rest_queries[:, at], rest_rows[:, at])
+        if len(ids) >= k:
+            # the k-th largest sum that a query is sure to reach, less what rounding may add
+            sure = np.partition(score - left, len(ids) - k, 1)[:, len(ids) - k]
+            least = sure - 1e-6 * (1 + np.abs(sure))
+        alive = (score + left >= least[:, None]) & (score > -np.inf)
+    query, row = np.nonzero(alive)
     score = score[query, row]
-    at = first
-    while True:
-        left = rest_queries[query, at] * rest_rows[row, at]
-        # the k-th largest sum that a query is sure to reach
-        order = np.lexsort((-(score - left), query))
-        start = np.searchsorted(query[order], np.arange(len(queries) + 1))
-        size = np.diff(start)
-        sure = np.full(len(queries), -np.inf)
-        full = size >= k
-        sure[full] = (score - left)[order[start[:-1][full] + k - 1]]
-        alive = score + left >= sure[query] - 1e-6 * (1 + np.abs(sure[query]))
-        query, row, score = query[alive], row[alive], score[alive]
-        if at == depth:
-            break
+    while at < depth:
         to = min(at + DIMENSIONS, depth)
         for d in range(at, to):
             score += queries[query, d] * columns[d, row]
         at = to
+        alive = score + rest_queries[query, at] * rest_rows[row, at] >= least[query]
+        query, row, score = query[alive], row[alive], score[alive]
     order = np.lexsort((ids[row], -score, query))
     query, row, score = query[order], row[order], score[order]
     place = np.arange(len(query)) - np.searchsorted(query, query)
