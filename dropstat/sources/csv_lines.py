@@ -3,12 +3,12 @@
 Each file starts with a header; fields bind by position to game_id, player_id, move_number,
 move_column and result, whatever the header calls them. Line 1, blank lines and lines equal
 to the file's own header are not records. Every other line is one record: fields split on
-commas, a field wrapped in double quotes loses them, missing fields are NULL, extra fields
+commas outside double quotes, a field wrapped in double quotes loses them, missing fields are NULL, extra fields
 are dropped and an empty field is NULL. An integer field that is not a plain decimal within
 int range is NULL while the row stays.
 
-The header of each file is found with a join on file_name against the files' first lines, a
-table of one row per file, so no window ever holds a whole file.
+Lines equal to a header are taken out by an anti-join on file and text, so no window or join
+key ever holds a whole file.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ INT_FIELDS = ("player_id", "move_number", "move_column")
 PARSED_COLUMNS = ("file_name", "line_number") + FIELDS
 
 
+# A field and the comma before it. Only a field that is quoted as a whole may hold commas.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+
+
 def _unquote(field: Column) -> Column:
     quoted_field = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     return F.when(quoted_field, F.substring(field, 2, 2**31 - 1).substr(F.lit(1), F.length(field) - 2)).otherwise(field)
@@ -32,19 +36,17 @@ def record_lines(lines: DataFrame) -> DataFrame:
     """The lines of each file that are records, with their split, unquoted fields as
     ``fields`` (array<string>)."""
     headers = lines.where(F.col("line_number") == 1).select(
-        "file_name", F.col("line").alias("header")
+        "file_name", "line"
     )
     candidates = lines.where(
         (F.col("line_number") != 1) & F.col("line").rlike(r"\S")
     )
-    records = candidates.join(headers, "file_name", "left").where(
-        F.col("header").isNull() | (F.col("line") != F.col("header"))
-    )
+    records = candidates.join(headers, ["file_name", "line"], "left_anti")
     return records.select(
         "file_name",
         "line_number",
         "line",
-        F.transform(F.split(F.col("line"), ",", -1), _unquote).alias("fields"),
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(1)), _unquote).alias("fields"),
     )
 
 

@@ -17,6 +17,8 @@ LINES = [
     "game_id,player_id,move_number,column,result",
     "c4,,1,2,",
     "c1,7,1,3,",
+    '"c5,x",14,1,2,"a ""b"", c"',
+    ',"15",1,"2",',
 ]
 
 
@@ -38,6 +40,8 @@ def test_parse_binds_by_position_and_nulls_bad_fields(spark):
         9: ("c3", 13, 3, 4, "draw"),
         12: ("c4", None, 1, 2, None),
         13: ("c1", 7, 1, 3, None),
+        14: ("c5,x", 14, 1, 2, 'a ""b"", c'),
+        15: (None, 15, 1, 2, None),
     }
 
 
@@ -45,7 +49,7 @@ def test_quarantine_reasons(spark):
     got = {r.line_number: r.reason for r in quarantined_lines(lines_df(spark)).collect()}
     assert got == {
         4: "bad_integer", 5: "bad_integer", 6: "bad_integer", 7: "bad_integer",
-        8: "field_count", 9: "field_count", 12: "missing_field",
+        8: "field_count", 9: "field_count", 12: "missing_field", 15: "missing_field",
     }
 
 
