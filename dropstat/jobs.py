@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropstat.config import new_run_id, shared_root
@@ -43,10 +44,13 @@ def store_of(spark: SparkSession) -> TableStore:
     return TableStore(spark, f"{shared_root(spark)}/dropstat/tables")
 
 
+def _digest(path: str) -> str:
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def export_root(spark: SparkSession, data_dir: str) -> str:
     """Where the CSV exports of an input folder lie; each run overwrites those of the last."""
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/dropstat/exports/{source}"
+    return f"{shared_root(spark)}/dropstat/exports/{_digest(data_dir)}"
 
 
 def _exported(spark: SparkSession, data_dir: str, name: str, report: DataFrame, order: list | None = None) -> DataFrame:
@@ -65,21 +69,22 @@ def user_game_info(spark, data_dir):
     return pipelines.load_games(store_of(spark), moves_of(spark, data_dir))
 
 
-def user_game_info_restart(spark, data_dir):
-    """Runs the fact load twice, the first run stopped by a failure mid-write; the table
-    read afterwards is the complete second run."""
-    store = store_of(spark)
-    name = f"user_game_info_restart_{new_run_id().replace('-', '_')}"
-    moves = moves_of(spark, data_dir)
-    stopped = moves.withColumn(
-        "move_column",
-        F.when(F.col("move_number") == 16, F.raise_error(F.lit("load stopped"))).otherwise(F.col("move_column")),
-    )
+def _load_after_stop(store: TableStore, rows: DataFrame, name: str, column: str, stop: Column) -> DataFrame:
+    """Publishes ``rows`` as table ``name``, then again with a run that fails while it writes the
+    rows where ``stop`` holds, and once more to the end. Readers of the name never see the failed run."""
+    store.publish(rows, name)
     try:
-        pipelines.load_games(store, stopped, name)
-    except Exception:
-        pass
-    return pipelines.load_games(store, moves, name)
+        store.publish(rows.withColumn(column, F.when(stop, F.raise_error(F.lit("load stopped"))).otherwise(F.col(column))), name)
+    except PySparkException as error:
+        if "load stopped" not in str(error):
+            raise
+    store.publish(rows, name)
+    return store.read(name)
+
+
+def user_game_info_restart(spark, data_dir):
+    """The fact table after a load that stopped mid-write was started again."""
+    return _load_after_stop(store_of(spark), facts_of(spark, data_dir), pipelines.FACTS, "result", F.col("player_order") == 2)
 
 
 # Reports
@@ -136,19 +141,9 @@ def users_table(spark, data_dir):
 
 
 def users_table_restart(spark, data_dir):
-    """Runs the profile load twice, the first stopped mid-write; returns the table after."""
-    store = store_of(spark)
-    pages = pages_of(spark, data_dir)
-    stopped = profiles.users_table(pages).withColumn(
-        "email", F.when(F.col("id") == 7, F.raise_error(F.lit("load stopped"))).otherwise(F.col("email"))
-    )
-    name = f"users_restart_{new_run_id().replace('-', '_')}"
-    try:
-        store.publish(stopped, name)
-    except Exception:
-        pass
-    store.publish(profiles.users_table(pages), name)
-    return store.read(name).select("id", "email", "nat", "name_first", "name_last")
+    """The profile table after a load that stopped mid-write was started again."""
+    users = _load_after_stop(store_of(spark), users_of(spark, data_dir), pipelines.USERS, "email", F.col("id") % 2 == 1)
+    return users.select("id", "email", "nat", "name_first", "name_last")
 
 
 def profile_languages(spark, data_dir):
@@ -331,17 +326,17 @@ def conversation_turn_pivot(spark, data_dir):
     )
 
 
-# Streams: each run continues from its checkpoint under the shared folder.
+# Streams: a run over the same input continues from the last one's checkpoint under the shared folder.
 
-def stream_root(spark: SparkSession, name: str) -> str:
-    return f"{shared_root(spark)}/dropstat/streams/{name}/{new_run_id()}"
+def stream_root(spark: SparkSession, name: str, source: str) -> str:
+    return f"{shared_root(spark)}/dropstat/streams/{name}/{_digest(source)}"
 
 
 def _stream_moves(spark, data_dir, make_view, name):
     from dropstat.sources.moves import MOVE_LOG_SCHEMA
     from dropstat.streaming import jobs as streams
 
-    view = make_view(spark, stream_root(spark, name))
+    view = make_view(spark, stream_root(spark, name, data_dir))
     return streams.run_view(view, spark, f"{data_dir.rstrip('/')}/move_log.parquet", MOVE_LOG_SCHEMA)
 
 
@@ -378,7 +373,7 @@ def move_stream_player_results(spark, data_dir):
 def profile_pages_stream(spark, data_dir):
     from dropstat.streaming.jobs import PAGES_SCHEMA, profile_view, run_view
 
-    view = profile_view(spark, stream_root(spark, "profile_pages_stream"))
+    view = profile_view(spark, stream_root(spark, "profile_pages_stream", data_dir))
     return run_view(view, spark, f"{data_dir.rstrip('/')}/profile_pages.parquet", PAGES_SCHEMA)
 
 
@@ -397,7 +392,7 @@ def player_pagerank(spark, data_dir):
 def first_player_win_model(spark, data_dir):
     from dropstat.plans.models import first_player_win_model as fit
 
-    return fit(facts_of(spark, data_dir))
+    return fit(moves_of(spark, data_dir), facts_of(spark, data_dir))
 
 
 def player_style_clusters(spark, data_dir):

@@ -1,7 +1,7 @@
 """Models learned from the game logs with Spark MLlib and plain aggregates.
 
 - ``first_player_win_model``: logistic regression on the opening moves and both players'
-  records in their other games; returns a probability for every game, with a seeded split
+  records on earlier days; returns a probability for every game, with a seeded split
   into training and held-out games so the held-out rows measure accuracy honestly.
 - ``player_style_clusters``: k-means over each player's column usage and opening habits.
 - ``next_move_model``: the most likely next column given the two previous columns of a game
@@ -21,25 +21,27 @@ from pyspark.sql import functions as F
 
 from dropstat.functions.columns import WIN, count_where, ratio
 from dropstat.operators.outcomes import move_column_names
+from dropstat.plans.activity import utc_day
 
 
-def _other_games_record(facts: DataFrame) -> DataFrame:
-    """Per (game, player): games and wins of the player in all their other games."""
-    totals = facts.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("g"), count_where(F.col("result") == WIN).alias("w")
+def _earlier_record(moves: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per (game, player): games and share of wins of the player on earlier UTC days. Sums are
+    kept per player and day, so a player with very many games is no single large group."""
+    days = moves.groupBy("game_id").agg(utc_day(F.min("logged_at")).alias("day"))
+    mine = facts.join(days, "game_id").select(
+        "game_id", "player_id", "day", F.coalesce(F.col("result") == WIN, F.lit(False)).cast("int").alias("won")
     )
-    mine = facts.select("game_id", "player_id", (F.col("result") == WIN).cast("int").alias("won"))
-    joined = mine.join(totals, "player_id")
-    other_games = F.col("g") - 1
-    return joined.select(
-        "game_id",
-        "player_id",
-        other_games.cast("double").alias("other_games"),
-        F.coalesce(ratio(F.col("w") - F.col("won"), other_games), F.lit(0.5)).alias("other_win_rate"),
+    before = Window.partitionBy("player_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past = (
+        mine.groupBy("player_id", "day").agg(F.count(F.lit(1)).alias("g"), F.sum("won").alias("w"))
+        .select("player_id", "day", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("g", "w")))
+    )
+    return mine.join(past, ["player_id", "day"]).select(
+        "game_id", "player_id", F.log1p("g").alias("games"), ((F.col("w") + 1) / (F.col("g") + 2)).alias("win_rate")
     )
 
 
-def first_player_win_model(facts: DataFrame, train_share: float = 0.8, seed: int = 7) -> DataFrame:
+def first_player_win_model(moves: DataFrame, facts: DataFrame, train_share: float = 0.8, seed: int = 7) -> DataFrame:
     """Per game with exactly one first and one second player: the label (first player won),
     the split it fell in and the model's probability that the first player wins."""
     per_game = facts.groupBy("game_id").agg(
@@ -52,14 +54,14 @@ def first_player_win_model(facts: DataFrame, train_share: float = 0.8, seed: int
         F.max(F.when(F.col("player_order") == 2, F.col("move_02"))).alias("m2"),
         F.max(F.when(F.col("player_order") == 1, F.col("move_03"))).alias("m3"),
     ).where((F.col("n1") == 1) & (F.col("n2") == 1))
-    record = _other_games_record(facts)
+    record = _earlier_record(moves, facts)
     first = record.select(
         "game_id", F.col("player_id").alias("first_id"),
-        F.col("other_games").alias("f_games"), F.col("other_win_rate").alias("f_rate"),
+        F.col("games").alias("f_games"), F.col("win_rate").alias("f_rate"),
     )
     second = record.select(
         "game_id", F.col("player_id").alias("second_id"),
-        F.col("other_games").alias("s_games"), F.col("other_win_rate").alias("s_rate"),
+        F.col("games").alias("s_games"), F.col("win_rate").alias("s_rate"),
     )
     rows = per_game.join(first, ["game_id", "first_id"]).join(second, ["game_id", "second_id"])
     for m in ("m1", "m2", "m3"):

@@ -101,11 +101,10 @@ class IncrementalView:
         outputs = {self.result_path: self.compute}
         outputs.update({f"{self.root}/{name}": fn for name, fn in self.side_outputs.items()})
         for path, fn in outputs.items():
-            # Results are aggregates or parsed rows of the touched partitions; one shuffle
-            # on the partition key writes one file per partition.
+            # Rows of one partition go together, and a large partition is split over several tasks.
             (
                 fn(raw)
-                .repartition(PART)
+                .hint("rebalance", PART)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PART)

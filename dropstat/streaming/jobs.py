@@ -159,15 +159,18 @@ def profile_view(spark, root) -> IncrementalView:
 def csv_landing_view(spark, root) -> IncrementalView:
     """Typed move rows of landed CSV files, plus the quarantined lines as a side output named
     ``quarantine``. A landed file is never split across input files, so the file bucket of a
-    batch holds whole files."""
+    batch holds whole files. Each line of a file counts once, however often the file lands."""
     def bucket(df: DataFrame) -> Column:
         return hash_bucket("file_name", FILE_BUCKETS)
 
+    def once(raw: DataFrame) -> DataFrame:
+        return raw.groupBy("file_name", "line_number").agg(F.max("line").alias("line"))
+
     def parsed(raw: DataFrame) -> DataFrame:
-        return _with_part(parse_move_lines(raw.drop(PART)), hash_bucket("file_name", FILE_BUCKETS))
+        return _with_part(parse_move_lines(once(raw)), hash_bucket("file_name", FILE_BUCKETS))
 
     def quarantine(raw: DataFrame) -> DataFrame:
-        return _with_part(quarantined_lines(raw.drop(PART)), hash_bucket("file_name", FILE_BUCKETS))
+        return _with_part(quarantined_lines(once(raw)), hash_bucket("file_name", FILE_BUCKETS))
 
     return IncrementalView(
         spark, root, LINES_SCHEMA, part_of=bucket, compute=parsed,

@@ -1,23 +1,46 @@
 """Models learned from the sf0.01 move log: held-out behaviour and internal consistency."""
 
+import random
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
 from dropstat import jobs
-
-
-def test_win_model_scores_held_out_games(spark, data_dir):
-    scored = jobs.first_player_win_model(spark, f"{data_dir}/sf0.01")
-    held = scored.where(F.col("split") == "held_out")
-    assert held.count() > 0
-    stats = held.agg(
-        F.avg("label").alias("base"),
-        F.avg(((F.col("p_first_player_wins") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("acc"),
-        F.min("p_first_player_wins").alias("lo"),
-        F.max("p_first_player_wins").alias("hi"),
-    ).collect()[0]
-    assert 0.0 <= stats.lo <= stats.hi <= 1.0
-    # At least as accurate as always predicting the more common outcome.
-    assert stats.acc >= max(stats.base, 1 - stats.base) - 0.02
+from dropstat.operators.outcomes import user_game_info
+from dropstat.plans.models import first_player_win_model
+from dropstat.sources.moves import MOVE_LOG_SCHEMA
+
+
+def _held_out_accuracy(spark, winner):
+    """How often the model names the winner of held-out games, and how often the more common side wins.
+    The games are made up."""
+    rng = random.Random(5)
+    rows = []
+    for game in range(900):
+        first, second = rng.sample(range(20), 2)
+        wins_first = winner(rng, first, second)
+        players = [first, second] * 2 + ([first] if wins_first else [first, second])
+        for number, player in enumerate(players, 1):
+            at = datetime(2026, 1, 1) + timedelta(days=game // 15, minutes=number)
+            rows.append((f"g{game}", player, number, rng.randint(1, 4), "win" if number == len(players) else None, at))
+    moves = spark.createDataFrame(rows, MOVE_LOG_SCHEMA)
+    held = first_player_win_model(moves, user_game_info(moves)).where("split = 'held_out'").collect()
+    assert len(held) > 100
+    right = sum((r.p_first_player_wins >= 0.5) == (r.label == 1) for r in held) / len(held)
+    base = sum(r.label for r in held) / len(held)
+    return right, max(base, 1 - base)
+
+
+def test_win_model_learns_who_is_stronger(spark):
+    right, base = _held_out_accuracy(
+        spark, lambda rng, first, second: first % 2 > second % 2 or (first % 2 == second % 2 and rng.random() < 0.5)
+    )
+    assert right > base + 0.1
+
+
+def test_win_model_finds_nothing_in_random_results(spark):
+    right, base = _held_out_accuracy(spark, lambda rng, first, second: rng.random() < 0.5)
+    assert right < base + 0.08
 
 
 def test_style_clusters_cover_every_player(spark, data_dir):

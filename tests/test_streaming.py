@@ -117,5 +117,12 @@ def test_csv_landing_stream_reads_each_file_once_and_quarantines(spark, scratch)
         view.run(streams.file_stream(spark, folder, streams.LINES_SCHEMA, files_per_trigger=1))
     view.run(streams.file_stream(spark, folder, streams.LINES_SCHEMA, files_per_trigger=1))
     everything = spark.read.schema(streams.LINES_SCHEMA).parquet(folder)
-    assert sorted_rows(view.result()) == sorted_rows(parse_move_lines(everything))
+    expected = sorted_rows(parse_move_lines(everything))
+    assert sorted_rows(view.result()) == expected
+    # The first file lands again, under another Parquet file.
+    again = [("landing/a.csv", i + 1, line) for i, line in enumerate(files["landing/a.csv"])]
+    spark.createDataFrame(again, streams.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    view.run(streams.file_stream(spark, folder, streams.LINES_SCHEMA, files_per_trigger=1))
+    everything = everything.distinct()
+    assert sorted_rows(view.result()) == expected
     assert sorted_rows(view.result(output="quarantine")) == sorted_rows(quarantined_lines(everything))
