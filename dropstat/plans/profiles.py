@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dropstat.operators.reshape import flatten_nested, token_remover
-from dropstat.sources.profiles import listed_pages, parse_records, profile_records
+from dropstat.operators.reshape import flatten_nested, flattened_names, token_remover
+from dropstat.sources.profiles import PROFILE_RECORD_SCHEMA, listed_pages, parse_records, profile_records
 
 USER_COLUMNS = (
     "id", "gender", "name_title", "name_first", "name_last", "email", "login_username",
@@ -34,8 +35,11 @@ def users_table(
     or empty array counting as one NULL element. A name collision fails before any job.
     ``strict=False`` leaves out shards whose listing is incomplete instead of failing, and
     ``keep`` names page columns (shard, page, slot, fetched_at) to carry along."""
+    rename = token_remover(token, anywhere=True)
+    kept = [T.StructField(name, T.StringType()) for name in keep]
+    flattened_names(T.StructType(kept + PROFILE_RECORD_SCHEMA.fields), sep="_", rename=rename)
     records = records_with_data(pages, strict=strict).select(*keep, "record.*")
-    return flatten_nested(records, sep="_", rename=token_remover(token, anywhere=True))
+    return flatten_nested(records, sep="_", rename=rename)
 
 
 def profile_languages(pages: DataFrame) -> DataFrame:
@@ -61,11 +65,14 @@ def device_mix(pages: DataFrame) -> DataFrame:
 
 def changed_profiles(pages: DataFrame) -> DataFrame:
     """Ids with more than one record whose data objects are not all equal, with the number of
-    copies and the sorted distinct non-NULL emails they carried."""
-    recs = records_with_data(pages).select(
+    copies and the sorted distinct non-NULL emails they carried. All keys count, also those that
+    the profile schema does not name; their order does not, and a null differs from no key."""
+    whole = T.StructType([T.StructField("id", T.LongType()), T.StructField("data", T.VariantType())])
+    recs = parse_records(listed_pages(pages), whole).select(
         F.col("record.id").alias("id"),
+        # A variant keeps an object's keys in sorted order.
         F.to_json("record.data").alias("data_json"),
-        F.col("record.data.email").alias("email"),
+        F.try_variant_get("record.data", "$.email", "string").alias("email"),
     )
     return (
         recs.groupBy("id")
@@ -141,8 +148,6 @@ def profiles_without_games(moves: DataFrame, pages: DataFrame) -> DataFrame:
     return copies.join(players, copies["id"] == players["player_id"], "left_anti")
 
 
-
-
 RECORD_LOG = "profile_record_log"
 LATEST = "users_latest"
 

@@ -121,3 +121,29 @@ def test_latest_merge_is_idempotent_and_order_free(spark, scratch):
     got_b = sorted(tuple(r) for r in merge_latest_profiles(b, first).collect())
     assert got_a == got_b
     assert [(r[0], r[1], r[6]) for r in got_a] == [(1, "b@x", 2), (2, "e@example.com", 1)]
+
+
+def test_changed_profiles_compare_every_key(spark):
+    """Made-up records: 1 repeats with other key order, 2 differs in an undeclared key, 3 by null against no key."""
+    from dropstat.plans.profiles import changed_profiles
+
+    first = '[{"id":1,"data":{"email":"a@example.com","nat":"FI"}},{"id":2,"data":{"email":"b@example.com","club":"x"}},{"id":3,"data":{"nat":null}}]'
+    second = '[{"id":1,"data":{"nat":"FI","email":"a@example.com"}},{"id":2,"data":{"email":"b@example.com","club":"y"}},{"id":3,"data":{}}]'
+    pages = spark.createDataFrame(
+        [(0, 0, first), (0, 1, second), (0, 2, "[]")], "shard bigint, page int, body string"
+    ).selectExpr("*", "timestamp '2026-01-01' AS fetched_at")
+    got = {r.id: (r.copies, r.emails) for r in changed_profiles(pages).collect()}
+    assert got == {2: (2, ["b@example.com"]), 3: (2, [])}
+
+
+def test_column_collision_fails_before_any_page_is_read(spark):
+    import pytest
+
+    from dropstat.operators.reshape import ColumnCollisionError
+    from dropstat.plans.profiles import users_table
+
+    unreadable = spark.range(1).selectExpr(
+        "id AS shard", "0 AS page", "raise_error('page was read') AS body", "timestamp '2026-01-01' AS fetched_at"
+    )
+    with pytest.raises(ColumnCollisionError):
+        users_table(unreadable, token="data_login_uu")  # data_login_uuid would become a second id
