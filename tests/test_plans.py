@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dropstat import jobs
 from dropstat.operators.outcomes import user_game_info
-from dropstat.plans.reports import opening_outcomes
+from dropstat.plans.reports import games_by_nationality, opening_outcomes
 from dropstat.sources.store import TableStore
 
 
@@ -46,7 +46,8 @@ def test_reports_stay_in_the_jvm(spark, data_dir):
 
 def test_player_keyed_join_sees_one_row_per_player(spark, data_dir):
     # The fact side of report 2 is aggregated by player before the join.
-    text = plan_text(jobs.games_by_nationality(spark, f"{data_dir}/sf0.001"))
+    folder = f"{data_dir}/sf0.001"
+    text = plan_text(games_by_nationality(jobs.users_of(spark, folder), jobs.facts_of(spark, folder)))
     join_at = text.index("Join")
     assert "count(1)" in text[join_at:] or "partial_count" in text
     facts = jobs.facts_of(spark, f"{data_dir}/sf0.001")
