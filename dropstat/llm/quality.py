@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,33 +77,17 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - total[:, None], -50, 50)))
 
 
-def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+def fit_ordinal(chosen: np.ndarray, cells: np.ndarray, grades: np.ndarray) -> OrdinalModel:
     """Fits weights and thresholds by gradient steps on the cumulative logistic likelihood.
 
-    Text ``i`` has the buckets ``features[offsets[i]:offsets[i + 1]]``. Only features that go most clearly
-    with the grade get a weight, so a long text's many rare words add no noise. With fewer than
-    two grades every text gets the one there is.
+    ``cells[i, j]`` is 1 if text ``i`` has feature ``chosen[j]``, else 0. With fewer than two
+    grades every text gets the one there is.
     """
     weights = np.zeros(BUCKETS + 128)
     top = int(grades.max(initial=0))
     n = len(grades)
     if n == 0 or grades.min() == top:
         return OrdinalModel(weights, np.full(top, -50.0))
-    having, signal, centred = np.zeros_like(weights), np.zeros_like(weights), grades - grades.mean()
-    for i in range(n):
-        own = features[offsets[i] : offsets[i + 1]]  # each bucket once
-        having[own] += 1
-        signal[own] += centred[i]
-    signal = np.abs(signal) / np.sqrt(np.maximum(having * (1 - having / n), 1e-9) + 1)
-    signal[(having < MIN_TEXTS) | (having > n - MIN_TEXTS)] = 0
-    chosen = np.sort(np.argsort(-signal, kind="stable")[:FEATURES])
-    chosen = chosen[signal[chosen] > 4 * grades.std()]
-    place = np.full(len(weights), -1)
-    place[chosen] = np.arange(len(chosen))
-    cells = np.zeros((n, len(chosen)), np.float32)
-    for i in range(n):
-        own = place[features[offsets[i] : offsets[i + 1]]]
-        cells[i, own[own >= 0]] = 1
     above = np.arange(1, top + 1)
     share = np.clip([(grades >= k).mean() for k in above], 1e-6, 1 - 1e-6)
     start = -np.log(share / (1 - share))
@@ -125,6 +110,21 @@ def fit_ordinal(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -
     return OrdinalModel(weights, np.cumsum(np.concatenate((values[:1], np.exp(values[1:top])))))
 
 
+def _telling(rated: DataFrame) -> list[int]:
+    """The features that go most clearly with ``grade``, so that a long text's many rare words add no noise."""
+    n, mean, spread = rated.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
+    if not spread:
+        return []
+    having = F.col("having")
+    signal = F.abs(F.col("graded") - mean * having) / F.sqrt(having * (1 - having / n) + 1)
+    best = (
+        rated.select("grade", F.explode("features").alias("feature")).groupBy("feature")
+        .agg(F.count("*").alias("having"), F.sum("grade").alias("graded")).where(having.between(MIN_TEXTS, n - MIN_TEXTS))
+        .select("feature", signal.alias("signal")).where(F.col("signal") > 4 * spread).orderBy(F.desc("signal"), "feature").limit(FEATURES)
+    )
+    return sorted(row.feature for row in best.collect())
+
+
 def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> OrdinalModel:
     """Fits on at most ``sample`` of the texts that ``ratings`` (``id_col``, ``grade`` from 0) covers.
 
@@ -145,12 +145,13 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
                 yield pa.record_batch({"key": rows.column("key"), "features": pa.ListArray.from_arrays(at.astype(np.int32), found.astype(np.int32))})
 
     described = docs.select(F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(describe, "key long, features array<int>")
-    table = described.join(rated, "key").orderBy("key", "grade").limit(2 * sample).select("grade", "features").toArrow().combine_chunks()
-    grades = table["grade"].to_numpy().astype(np.int64)
-    if not len(table):
-        return fit_ordinal(np.empty(0, np.int32), np.zeros(1, np.int64), grades)
-    lists = table["features"].combine_chunks()
-    return fit_ordinal(lists.values.to_numpy(), lists.offsets.to_numpy(), grades)
+    table = described.join(rated, "key").orderBy("key", "grade").limit(2 * sample).repartition("key").checkpoint()
+    chosen = _telling(table)
+    held = table.select("key", "grade", F.array_intersect("features", F.lit(chosen).cast("array<int>")).alias("held")).orderBy("key", "grade", "held").toArrow()
+    grades, lists = held["grade"].to_numpy().astype(np.int64), held["held"].combine_chunks()
+    cells = np.zeros((len(grades), len(chosen)), np.float32)
+    cells[np.repeat(np.arange(len(grades)), pc.list_value_length(lists).to_numpy()), np.searchsorted(chosen, lists.flatten().to_numpy())] = 1
+    return fit_ordinal(np.array(chosen, np.int64), cells, grades)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
