@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropstat.llm.arrays import chunks, mix, words
@@ -29,10 +29,15 @@ _BARE = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _AROUND = WINDOW - SPAN
 
 
+def _caseless(text: Column) -> Column:
+    """The text in small letters, the same for every spelling in capitals: SS for ß, Σ for ς, I with or without a dot."""
+    return F.lower(F.translate(F.upper(text), "İΣ", "Iσ"))
+
+
 def _seeds(rows: pa.RecordBatch, id_col: str, outside: int, keep=None) -> Iterator[pa.RecordBatch]:
     """The seeds of some texts, each with the words around it; ``outside`` stands where a text has none."""
     for rows, texts in chunks(rows):
-        found = words(texts, _BARE, fold=True)
+        found = words(texts, _BARE)
         row, n = found.row_of_word(), len(found.hash) - SPAN + 1
         if n <= 0:
             continue
@@ -78,8 +83,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Pairs of a text and a benchmark item that share a passage.
 
     Returns ``id_col``, ``item_col``, and of the best matching stretch how many words were
-    ``compared`` and ``agreeing``. Words are compared without marks and A-Z as a-z. Items of fewer
-    than ten words are too short to tell from chance and never match; nor do null texts.
+    ``compared`` and ``agreeing``. Words are compared without marks and without regard to case, in
+    any script. Items of fewer than ten words are too short to tell from chance and never match; nor
+    do null texts.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col)))
 
@@ -91,11 +97,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         return run
 
     items = (
-        benchmark.select(F.col(item_col).alias("id"), F.col(text_col).alias("text"))
+        benchmark.select(F.col(item_col).alias("id"), _caseless(F.col(text_col)).alias("text"))
         .mapInArrow(read("item", 0), f"seed long, item {item_kind}, item_at int, item_words array<long>").dropDuplicates(["seed", "item_words", "item"])
     )
     known = hash_filter(items, "seed")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    texts = docs.select(F.col(id_col).alias("id"), _caseless(F.col(text_col)).alias("text")).mapInArrow(
         read("text", 1, known), f"seed long, text {kind}, text_at int, text_words array<long>"
     )
     return (

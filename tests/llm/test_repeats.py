@@ -118,6 +118,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, table):
     assert decontamination.contaminated(table(texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_in_any_case(spark, table):
+    pick = random.Random(10)
+    words = [f"{w}{i}" for w in ("canción", "łódź", "straße", "οδός", "миг") for i in "abcdefgh"]
+    item = " ".join(pick.choices(words, k=20))
+    texts = [item, item.upper(), item.title(), " ".join(pick.choices(words, k=20))]
+    for passage in (item, item.upper()):
+        benchmark = spark.createDataFrame([(0, passage)], "item_id long, text string")
+        found = decontamination.contaminated(table(texts), benchmark).collect()
+        assert {(r.doc_id, r.compared, r.agreeing) for r in found} == {(i, 20, 20) for i in range(3)}
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES", 40)
     pick = np.random.default_rng(7)
