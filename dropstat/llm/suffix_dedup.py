@@ -4,7 +4,10 @@ Suffixes that share a long prefix must meet in one sorted array. The places wher
 dealt out so that they do: each window of ``WINDOW`` bytes goes where the least hash of the short
 strings in it (its anchor) sends it, and equal windows have equal anchors. Windows around one
 anchor lie side by side and travel as one stretch of text; stretches whose anchor occurs once
-in the corpus can't repeat and stay behind, and of equal stretches one is sorted. Each range of anchors then gets its suffix array by
+in the corpus can't repeat and stay behind, and of equal stretches one is sorted. Where an anchor
+has more text around it than one array should hold, as in a passage that many texts quote, its
+stretches are cut: windows that begin about as far before the anchor share more than the anchor, and
+this longer string takes its place. Each range of anchors then gets its suffix array by
 the difference-cover algorithm: sort the triples that begin at two of three positions, recurse on
 their names, and merge the remaining suffixes. Neighbours in the array that agree in their first
 ``WINDOW`` bytes are repeats.
@@ -12,7 +15,7 @@ their names, and merge the remaining suffixes. Neighbours in the array that agre
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropstat.llm.arrays import Texts, byte_hash, chunks, mix, spread, window_anchors
-from dropstat.llm.hash_filter import hash_filter
+from dropstat.llm.hash_filter import HashFilter, hash_filter
 
 WINDOW = 400
 #: Bytes of an anchor, and bytes of text that one suffix array should cover.
 ANCHOR, ARRAY_BYTES = 32, 1 << 18
+#: Parts into which the windows around a crowded anchor are cut, again and again until they are few enough.
+PARTS = 8
 
 
 def suffix_array(values: np.ndarray) -> np.ndarray:
@@ -80,8 +85,12 @@ def _pack(*columns: np.ndarray) -> np.ndarray:
     return packed
 
 
-def _stretches(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """For the windows around each anchor: their row, anchor, first byte, number, and the hash of their text."""
+def _stretches(texts: Texts, window: int, anchor: int, crowded: Sequence[HashFilter] = ()) -> tuple[np.ndarray, ...]:
+    """For the windows around each anchor: their row, anchor, first byte, number, the hash of their text, and how often they were cut.
+
+    ``crowded`` holds the anchors to cut, then those to cut once more, and so on. The last cut leaves
+    single windows, each with all its text for an anchor.
+    """
     rolling = byte_hash(texts.data)
     at = window_anchors(rolling.windows(anchor), window - anchor + 1)
     row = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
@@ -91,7 +100,21 @@ def _stretches(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]
     begins[1:] &= ~(inside[:-1] & (at[1:] == at[:-1]))
     first = np.flatnonzero(begins)
     count = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else first
-    return row[first], rolling.slices(at[first], at[first] + anchor), first, count, rolling.slices(first, first + count + window - 1)
+    at = at[first]
+    anchors, cuts = rolling.slices(at, at + anchor), np.zeros(len(first), np.int64)
+    low, width = at + anchor - window, window - anchor + 1  # the windows that can have this anchor
+    for cut, full in enumerate(crowded, 1):
+        split = (cuts == cut - 1) & full(anchors)
+        width = -(-width // PARTS)
+        part = (first[split] - low[split]) // width
+        parts = (first[split] + count[split] - 1 - low[split]) // width - part + 1
+        start, end, to = (np.repeat(x[split], parts) for x in (first, first + count, at))
+        begin = np.repeat(low[split], parts) + spread(part, parts) * width
+        start, end = np.maximum(start, begin), np.minimum(end, begin + width)
+        shared = rolling.slices(np.minimum(begin + width - 1, to), begin + window)
+        new = (start, end - start, to, shared, np.full(len(start), cut), begin)
+        first, count, at, anchors, cuts, low = (np.concatenate((x[~split], y)) for x, y in zip((first, count, at, anchors, cuts, low), new, strict=True))
+    return row[first], anchors, first, count, rolling.slices(first, first + count + window - 1), cuts
 
 
 def _repeats(table: pa.Table, window: int) -> pa.Table:
@@ -134,23 +157,38 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def place_of(rows: pa.RecordBatch, texts: Texts, row: np.ndarray, first: np.ndarray) -> np.ndarray:
         return mix(rows.column("row_hash").to_numpy().view(np.uint64)[row] + (first - texts.offsets[row]).astype(np.uint64))
 
+    crowded = []
+
+    def stretches(texts: Texts) -> tuple[np.ndarray, ...]:
+        return _stretches(texts, window, anchor, [anchors.value for anchors in crowded])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch):
-                row, anchors, first, windows, stretch = _stretches(texts, window, anchor)
-                stretch, one, copies = np.unique(stretch, return_index=True, return_counts=True)
+                row, anchors, first, windows, stretch, cuts = stretches(texts)
+                new = np.flatnonzero(cuts == len(crowded))
+                stretch, one, copies = np.unique(stretch[new], return_index=True, return_counts=True)
+                one = new[one]
                 yield pa.record_batch({
                     "anchor": anchors[one].view(np.int64), "stretch": stretch.view(np.int64), "copies": copies,
                     "size": windows[one] + window - 1, "place": place_of(rows, texts, row[one], first[one]).view(np.int64),
                 })
 
     around = Window.partitionBy("anchor")
-    known = (
-        texts.mapInArrow(count, "anchor long, stretch long, copies long, size long, place long").repartition("anchor")
-        .groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"), F.max("size").alias("size"), F.min("place").alias("place"))
-        .withColumn("all_copies", F.sum("copies").over(around)).withColumn("kinds", F.count("*").over(around))
-        .where("all_copies > 1").checkpoint()
-    )
+    known = None
+    while True:
+        found = (
+            texts.mapInArrow(count, "anchor long, stretch long, copies long, size long, place long").repartition("anchor")
+            .groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"), F.max("size").alias("size"), F.min("place").alias("place"))
+            .withColumn("all_copies", F.sum("copies").over(around)).withColumn("kinds", F.count("*").over(around)).withColumn("bytes", F.sum("size").over(around))
+            .where("all_copies > 1").checkpoint()
+        )
+        full = (F.col("kinds") > 1) & (F.col("bytes") > ARRAY_BYTES)
+        settled = found.where(~full)
+        known = settled if known is None else known.unionByName(settled)
+        if found.where(full).isEmpty():
+            break
+        crowded.append(hash_filter(found.where(full), "anchor"))
     # A stretch that has its anchor to itself has nothing to be sorted against: its copies repeat all of it.
     compared, alone = known.where("kinds > 1"), known.where("kinds = 1").select("stretch", F.lit(0).cast("long").alias("low"), F.col("size").alias("high"))
     arrays = 1 + (compared.agg(F.sum("size")).collect()[0][0] or 0) // ARRAY_BYTES
@@ -159,7 +197,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch):
-                row, anchors, first, windows, stretch = _stretches(texts, window, anchor)
+                row, anchors, first, windows, stretch, _ = stretches(texts)
                 keep = np.flatnonzero(shown.value(place_of(rows, texts, row, first)))
                 size = windows[keep] + window - 1
                 ends = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
@@ -177,7 +215,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in chunks(batch):
-                row, _, first, _, stretch = _stretches(texts, window, anchor)
+                row, _, first, _, stretch, _ = stretches(texts)
                 keep = repeated.value(stretch)
                 row = row[keep]
                 yield pa.record_batch({"row_hash": rows.column("row_hash").take(pa.array(row)), "at": first[keep] - texts.offsets[row], "stretch": stretch[keep].view(np.int64)})

@@ -53,9 +53,7 @@ def test_suffix_array_matches_sorting():
         assert suffix_dedup.suffix_array(values).tolist() == sorted(range(len(values)), key=lambda i: values[i:].tolist())
 
 
-@pytest.mark.parametrize("window", [60, 400])
-def test_repeated_bytes_match_brute_force(table, window):
-    texts = _corpus(3)
+def _check_repeated_bytes(table, texts: list[str | None], window: int) -> None:
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for own in data:
@@ -71,6 +69,29 @@ def test_repeated_bytes_match_brute_force(table, window):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(own), gone.sum(), (gone[:-1] > np.append(False, gone[:-2])[: len(own)]).sum() if len(own) else 0)
 
 
+@pytest.mark.parametrize("window", [60, 400])
+def test_repeated_bytes_match_brute_force(table, window):
+    _check_repeated_bytes(table, _corpus(3), window)
+
+
+@pytest.mark.parametrize("length", [100, 390, 600])
+def test_a_passage_in_many_surroundings_is_sorted_in_small_arrays(table, monkeypatch, length):
+    sort = suffix_dedup._repeats
+
+    def sort_few(rows, window):
+        assert sum(len(t) for t in rows.column("text").to_pylist() if t) < 60_000
+        return sort(rows, window)
+
+    monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", 10_000)
+    monkeypatch.setattr(suffix_dedup, "_repeats", sort_few)
+    pick = random.Random(9)
+    some = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage, ends = some(length), [some(450) for _ in range(4)]
+    texts = [some(450) + passage + some(450) for _ in range(150)]
+    texts += [some(450) + passage + end[: pick.randint(0, 450)] + some(50) for end in ends * 3]
+    _check_repeated_bytes(table, texts, 400)
+
+
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_similar_texts_match_brute_force(table, shingle, percent):
     texts = _corpus(4)
