@@ -21,27 +21,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.grade(docs, jobs.quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")), carry=True)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, made of id and text, as ids may repeat or be missing. Documents without an id have the largest keys."""
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
     Documents are near copies if they share four in five of their five-word shingles, directly or
-    through others. Of rows that repeat an id one stays; rows without an id all stay.
+    through others. Different texts under one id are judged each on its own; of rows that repeat id
+    and text one stays. Only rows with neither an id nor words all stay.
     """
-    groups = jaccard_join.jaccard_components(docs, shingle=5, percent=80).select("doc_id", "component_id")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    keyed = _keyed(docs)
+    groups = jaccard_join.jaccard_components(keyed, shingle=5, percent=80, id_col="row_key")
+    copies = groups.where("row_key != component_id").select("row_key").distinct()
+    kept = keyed.join(copies, "row_key", "left_anti")
+    repeated = groups.where("n_shingles > 0 or not row_key.no_id").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+        return kept.select(docs.columns)
+    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

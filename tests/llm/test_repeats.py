@@ -183,6 +183,19 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, table, tmp_path)
     assert sum(r.doc_id is None for r in result) == 1
 
 
+def test_stages_judge_each_text_where_ids_repeat_or_are_missing(spark, table, tmp_path):
+    pick = random.Random(11)
+    one, two, three, leak = (" ".join(pick.choices([f"w{i}" for i in range(500)], k=60)) for _ in range(4))
+    spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(0, one), (1, two), (1, one), (None, one + " more"), (None, three), (None, three), (2, leak), (2, "short"), (None, leak + " more"), (None, None), (None, None)]
+    docs = table([text for _, text in rows], [i for i, _ in rows])
+    left = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    stages = dict(corpus_pipeline.STAGES)
+    expected = [(0, one), (1, two), (2, leak), (2, "short"), (None, three), (None, None), (None, None)]
+    assert left(stages["near_copies"](spark, docs, str(tmp_path))) == sorted(expected, key=str)
+    assert left(stages["benchmark_leaks"](spark, docs, str(tmp_path))) == sorted((r for r in rows if leak not in (r[1] or "")), key=str)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stages_take_empty_tables(spark, table, tmp_path, name):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
