@@ -17,9 +17,11 @@ from dropstat.llm import (
     jaccard_join,
     language_id,
     language_model,
+    lexical_search,
     personal_data,
     quality,
     repeated_spans,
+    simhash,
     suffix_dedup,
     vector_search,
 )
@@ -122,3 +124,14 @@ def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document whose members are linked by nine in ten shared three-word shingles."""
     return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by the terms they share: one row for each pair."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and the group whose fingerprints are linked by three differing bits or fewer."""
+    grouped = simhash.fingerprint_components(_table(spark, data_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
