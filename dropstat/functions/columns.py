@@ -38,21 +38,6 @@ def is_plain_int(text: str | Column) -> Column:
     return plain_int(text).isNotNull()
 
 
-def zero_pad(number: str | Column, width: int = 2) -> Column:
-    """Pads an integer with zeros to at least ``width`` digits; wider values are kept whole."""
-    return F.format_string(f"%0{width}d", col_of(number))
-
-
-def is_empty_json_array(body: str | Column) -> Column:
-    """True when the text parses as a JSON array with no elements, white space ignored."""
-    return F.coalesce(F.size(F.from_json(col_of(body), "array<string>")) == 0, F.lit(False))
-
-
-def is_json_array(body: str | Column) -> Column:
-    """True when the text parses as a JSON array."""
-    return F.from_json(col_of(body), "array<string>").isNotNull()
-
-
 def count_where(predicate: Column) -> Column:
     """Number of rows where the predicate is true; 0 when none is."""
     return F.count(F.when(predicate, F.lit(1)))

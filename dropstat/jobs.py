@@ -12,10 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropstat.config import new_run_id, shared_root
+from dropstat.config import shared_root
 from dropstat.operators import outcomes
 from dropstat.operators.reshape import flatten_nested, pivot_sequence
-from dropstat.plans import activity, games, pipelines, players, profiles, quality, reports
+from dropstat.plans import activity, daily_facts, games, pipelines, players, positions, profile_history, profiles, quality, ratings, reports
 from dropstat.sources import csv_lines, profiles as profile_source
 from dropstat.sources.store import TableStore, export_csv, read_csv_export
 
@@ -129,6 +129,13 @@ def refresh_all(spark, data_dir):
     )
 
 
+def reports_from_tables(spark, data_dir):
+    """Stores both tables, then answers the reports from them alone, found by name."""
+    pipelines.load_users(store_of(spark), pages_of(spark, data_dir))
+    pipelines.load_games(store_of(spark), moves_of(spark, data_dir))
+    return pipelines.stored_reports(store_of(spark), f"{export_root(spark, data_dir)}/stored")
+
+
 # Profiles
 
 def profile_records(spark, data_dir):
@@ -247,6 +254,10 @@ def game_board_sequence(spark, data_dir):
     return games.game_board_sequence(moves_of(spark, data_dir))
 
 
+def position_book(spark, data_dir):
+    return positions.position_book(moves_of(spark, data_dir), facts_of(spark, data_dir))
+
+
 def opening_sequences(spark, data_dir):
     return games.opening_sequences(moves_of(spark, data_dir), facts_of(spark, data_dir))
 
@@ -329,14 +340,16 @@ def conversation_turn_pivot(spark, data_dir):
 # Streams: a run over the same input continues from the last one's checkpoint under the shared folder.
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    return f"{shared_root(spark)}/dropstat/streams/{name}/{_digest(source)}"
+    """Where a job keeps what it has made of ``source`` so far. New files continue it; a replaced source, whose oldest file is another, starts anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    return f"{shared_root(spark)}/dropstat/streams/{name}/{_digest(f'{source} {files.agg(F.min("modificationTime")).first()[0]}')}"
 
 
 def _stream_moves(spark, data_dir, make_view, name):
     from dropstat.sources.moves import MOVE_LOG_SCHEMA
     from dropstat.streaming import jobs as streams
 
-    view = make_view(spark, stream_root(spark, name, data_dir))
+    view = make_view(spark, stream_root(spark, name, f"{data_dir}/move_log.parquet"))
     return streams.run_view(view, spark, f"{data_dir.rstrip('/')}/move_log.parquet", MOVE_LOG_SCHEMA)
 
 
@@ -373,7 +386,7 @@ def move_stream_player_results(spark, data_dir):
 def profile_pages_stream(spark, data_dir):
     from dropstat.streaming.jobs import PAGES_SCHEMA, profile_view, run_view
 
-    view = profile_view(spark, stream_root(spark, "profile_pages_stream", data_dir))
+    view = profile_view(spark, stream_root(spark, "profile_pages_stream", f"{data_dir}/profile_pages.parquet"))
     return run_view(view, spark, f"{data_dir.rstrip('/')}/profile_pages.parquet", PAGES_SCHEMA)
 
 
@@ -407,10 +420,35 @@ def next_move_model(spark, data_dir):
     return fit(moves_of(spark, data_dir))
 
 
+def player_rating_periods(spark, data_dir):
+    return ratings.rating_periods(moves_of(spark, data_dir), facts_of(spark, data_dir))
+
+
+# Tables kept current: a run over the same input continues from what the last one stored.
+
+def user_game_info_incremental(spark, data_dir):
+    """The fact table after the days of the move log that it has not taken in yet."""
+    history = daily_facts.fact_history(spark, stream_root(spark, "user_game_info_incremental", f"{data_dir}/move_log.parquet"))
+    return daily_facts.catch_up(history, moves_of(spark, data_dir))
+
+
+def user_game_info_incremental_deletes(spark, data_dir):
+    """The same, with the moves removed that were taken back."""
+    history = daily_facts.fact_history(spark, stream_root(spark, "user_game_info_incremental_deletes", f"{data_dir}/move_log.parquet"))
+    return daily_facts.catch_up(history, moves_of(spark, data_dir), table(spark, data_dir, "move_retractions"))
+
+
+def _profile_versions(spark, data_dir):
+    versions = profile_history.profile_versions(spark, stream_root(spark, "profile_versions", f"{data_dir}/profile_pages.parquet"))
+    profile_history.merge_profiles(versions, pages_of(spark, data_dir))
+    return versions
+
+
+def users_history(spark, data_dir):
+    """Merges the listing into the stored profile versions and returns them all."""
+    return profile_history.users_history(_profile_versions(spark, data_dir))
+
+
 def users_latest(spark, data_dir):
-    """Merges the listing into the current-profile table twice (the second changes nothing)
-    and returns the table."""
-    store = TableStore(spark, f"{shared_root(spark)}/dropstat/latest/{new_run_id()}")
-    pages = pages_of(spark, data_dir)
-    profiles.merge_latest_profiles(store, pages)
-    return profiles.merge_latest_profiles(store, pages)
+    """Merges the listing into the stored profile versions and returns each player's last."""
+    return profile_history.users_latest(_profile_versions(spark, data_dir))

@@ -54,6 +54,12 @@ def _infer_result() -> Column:
     return F.coalesce(F.col("recorded"), inferred)
 
 
+def game_seats(moves: DataFrame, max_moves: int = 0, *more: Column) -> DataFrame:
+    """``seat_outcomes`` with the seats of unknown players and what the aggregates ``more`` give."""
+    seats = moves.where(F.col("game_id").isNotNull()).groupBy(*SEAT_KEYS).agg(*_seat_aggregates(max_moves), *more)
+    return seats.withColumn("result", _infer_result())
+
+
 def seat_outcomes(moves: DataFrame, max_moves: int = 0) -> DataFrame:
     """One row per (game_id, player_id) with both keys non-NULL: outcome, turn order, winning
     move and, for ``max_moves`` > 0, the column played on each move number up to it.
@@ -61,16 +67,7 @@ def seat_outcomes(moves: DataFrame, max_moves: int = 0) -> DataFrame:
     ``moves`` needs game_id, player_id, move_number, move_column and result. Move numbers
     outside 1 to ``max_moves`` count towards outcomes but get no column.
     """
-    seats = (
-        moves.where(F.col("game_id").isNotNull())
-        .groupBy(*SEAT_KEYS)
-        .agg(*_seat_aggregates(max_moves))
-    )
-    return (
-        seats.withColumn("result", _infer_result())
-        .where(F.col("player_id").isNotNull())
-        .select(*RESULT_COLUMNS, *move_column_names(max_moves))
-    )
+    return game_seats(moves, max_moves).where(F.col("player_id").isNotNull()).select(*RESULT_COLUMNS, *move_column_names(max_moves))
 
 
 def player_results(moves: DataFrame) -> DataFrame:

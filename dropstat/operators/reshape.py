@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropstat.functions.columns import col_of, quoted, zero_pad
+from dropstat.functions.columns import col_of, quoted
 
 
 class ColumnCollisionError(ValueError):
@@ -192,8 +192,3 @@ def pivot_sequence(
         for s in steps
     ]
     return df.groupBy(*keys).agg(*cells)
-
-
-def pad_label(number: str | Column, prefix: str = "move_", width: int = 2) -> Column:
-    """The label a numbered step gets, as a column: prefix and zero-padded number."""
-    return F.concat(F.lit(prefix), zero_pad(number, width))

@@ -146,44 +146,3 @@ def profiles_without_games(moves: DataFrame, pages: DataFrame) -> DataFrame:
     copies = profile_records(pages).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     players = moves.where(F.col("player_id").isNotNull()).select("player_id").distinct()
     return copies.join(players, copies["id"] == players["player_id"], "left_anti")
-
-
-RECORD_LOG = "profile_record_log"
-LATEST = "users_latest"
-
-
-def _latest_from_records(recs: DataFrame) -> DataFrame:
-    newest = recs.groupBy("id").agg(
-        F.max(
-            F.struct("fetched_at", "shard", "page", "slot", "email", "nat", "name_first", "name_last")
-        ).alias("v"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return newest.select(
-        "id", "v.email", "v.nat", "v.name_first", "v.name_last", "v.fetched_at", "versions"
-    )
-
-
-def merge_latest_profiles(store, pages: DataFrame) -> DataFrame:
-    """Upserts the records of ``pages`` into the stored current-profile table.
-
-    The store keeps a log of records keyed by (shard, page, slot); new pages are merged into
-    it with one row per key, so applying the same pages again, or in another order, leaves
-    the log and the current table unchanged. The current table holds one row per id, the
-    record with the latest fetch time (then highest shard, page and slot) winning."""
-    recs = records_with_data(pages).select(
-        "shard", "page", "slot", "fetched_at",
-        F.col("record.id").alias("id"),
-        F.col("record.data.email").alias("email"),
-        F.col("record.data.nat").alias("nat"),
-        F.col("record.data.name.first").alias("name_first"),
-        F.col("record.data.name.last").alias("name_last"),
-    )
-    if store.current(RECORD_LOG) is not None:
-        recs = store.read(RECORD_LOG).unionByName(recs)
-    keyed = recs.groupBy("shard", "page", "slot").agg(
-        F.max(F.struct("fetched_at", "id", "email", "nat", "name_first", "name_last")).alias("r")
-    ).select("shard", "page", "slot", "r.*")
-    store.publish(keyed, RECORD_LOG)
-    store.publish(_latest_from_records(store.read(RECORD_LOG)), LATEST)
-    return store.read(LATEST)

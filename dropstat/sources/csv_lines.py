@@ -13,7 +13,10 @@ key ever holds a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropstat.functions.columns import is_plain_int, plain_int
@@ -32,6 +35,11 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted_field, F.substring(field, 2, 2**31 - 1).substr(F.lit(1), F.length(field) - 2)).otherwise(field)
 
 
+def split_fields(line: str) -> Column:
+    """The fields of a line, without the double quotes around them."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines of each file that are records, with their split, unquoted fields as
     ``fields`` (array<string>)."""
@@ -42,12 +50,36 @@ def record_lines(lines: DataFrame) -> DataFrame:
         (F.col("line_number") != 1) & F.col("line").rlike(r"\S")
     )
     records = candidates.join(headers, ["file_name", "line"], "left_anti")
-    return records.select(
-        "file_name",
-        "line_number",
-        "line",
-        F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), F.lit(1)), _unquote).alias("fields"),
+    return records.select("file_name", "line_number", "line", split_fields("line").alias("fields"))
+
+
+def _name_below(folder: str, path: Column) -> Column:
+    """A file's path relative to ``folder``, from the full path as Spark reports it."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.get(F.split(plain, re.escape(urlsplit(folder).path.rstrip("/") + "/"), 2), 1)
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` of every file below ``folder`` that holds anything; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(_name_below(folder, F.col("_metadata.file_path")).alias("file_name"))
+
+
+def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The record lines of all CSV files below ``folder``: ``file_name``, ``line`` and ``fields``.
+
+    Large files are split over several tasks. A file's header is the first line of its first
+    split; Spark numbers the rows of a split in the order of their lines."""
+    lines = (
+        spark.read.option("recursiveFileLookup", True).text(folder)
+        .select(
+            _name_below(folder, F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        )
     )
+    headers = lines.groupBy("file_name").agg(F.min_by("line", "place").alias("line"))
+    records = lines.where(F.col("line").rlike(r"\S")).join(headers, ["file_name", "line"], "left_anti")
+    return records.select("file_name", "line", split_fields("line").alias("fields"))
 
 
 def _field(i: int) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MOVE_COLUMNS = ("game_id", "player_id", "move_number", "move_column", "result")
@@ -20,23 +19,3 @@ MOVE_SCHEMA = T.StructType(
 MOVE_LOG_SCHEMA = T.StructType(
     MOVE_SCHEMA.fields + [T.StructField("logged_at", T.TimestampType())]
 )
-
-
-def read_move_log(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a Parquet move log. Projections and filters of later steps reach the scan."""
-    return spark.read.parquet(path)
-
-
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType = MOVE_SCHEMA) -> DataFrame:
-    """Reads CSV files with a header against a declared schema.
-
-    Fields bind by position and header names are ignored; empty, missing and unparseable
-    fields become NULL while the row is kept.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )

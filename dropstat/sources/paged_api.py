@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import time
 import urllib.request
+from urllib.error import HTTPError, URLError
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,22 @@ class _PageRange(InputPartition):
         self.shard, self.first, self.last = shard, first, last
 
 
+def _is_absent(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code in (404, 410)
+    return isinstance(error, URLError) and isinstance(error.reason, FileNotFoundError)
+
+
 def _fetch(url: str, timeout: float, retries: int) -> tuple[str | None, str | None]:
     error = None
     for attempt in range(retries + 1):
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
                 return response.read().decode("utf-8"), None
-        except Exception as exc:  # any failure is retried, then reported as the page's error
+        except Exception as exc:  # retried unless there is no such page, then reported as the page's error
             error = f"{type(exc).__name__}: {exc}"
+            if _is_absent(exc):
+                break
             if attempt < retries:
                 time.sleep(min(2.0**attempt, 10.0))
     return None, error

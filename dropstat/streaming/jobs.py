@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropstat.operators.outcomes import player_results, user_game_info
+from dropstat.operators.outcomes import player_results
 from dropstat.plans import activity
 from dropstat.plans.profiles import users_table
 from dropstat.sources.csv_lines import parse_move_lines, quarantined_lines
@@ -128,15 +128,6 @@ def player_results_view(spark, root) -> IncrementalView:
     )
 
 
-def fact_table_view(spark, root) -> IncrementalView:
-    """The wide fact table, recomputed only for the game buckets a batch touches; a player no
-    longer in a touched game disappears with the old bucket."""
-    return IncrementalView(
-        spark, root, MOVE_LOG_SCHEMA, part_of=_game_bucket,
-        compute=lambda raw: _with_part(user_game_info(raw), hash_bucket("game_id", GAME_BUCKETS)),
-    )
-
-
 PROFILE_COLUMNS = ("id", "email", "nat", "name_first", "name_last")
 
 

@@ -103,26 +103,6 @@ def test_changed_and_latest_profiles(spark):
     assert latest == {1: ("b@x", 2), 2: ("e@example.com", 2)}
 
 
-def test_latest_merge_is_idempotent_and_order_free(spark, scratch):
-    from dropstat.plans.profiles import merge_latest_profiles
-    from dropstat.sources.store import TableStore
-
-    first = pages(spark, {0: {0: [rec(1, email="a@x"), rec(2)], 1: "[]"}})
-    later = spark.createDataFrame(
-        [(1, 0, json.dumps([rec(1, email="b@x")]), datetime(2026, 7, 5)), (1, 1, "[]", datetime(2026, 7, 5))],
-        SCHEMA,
-    )
-    a = TableStore(spark, scratch + "/a")
-    merge_latest_profiles(a, first)
-    merge_latest_profiles(a, later)
-    got_a = sorted(tuple(r) for r in merge_latest_profiles(a, first).collect())
-    b = TableStore(spark, scratch + "/b")
-    merge_latest_profiles(b, later)
-    got_b = sorted(tuple(r) for r in merge_latest_profiles(b, first).collect())
-    assert got_a == got_b
-    assert [(r[0], r[1], r[6]) for r in got_a] == [(1, "b@x", 2), (2, "e@example.com", 1)]
-
-
 def test_changed_profiles_compare_every_key(spark):
     """Made-up records: 1 repeats with other key order, 2 differs in an undeclared key, 3 by null against no key."""
     from dropstat.plans.profiles import changed_profiles

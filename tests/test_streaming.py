@@ -4,7 +4,7 @@ restart, compared with the batch jobs over all rows. The games are made up."""
 import os
 from datetime import datetime, timedelta
 
-from dropstat.operators.outcomes import user_game_info
+from dropstat.operators.outcomes import player_results
 from dropstat.plans.activity import hourly_move_volume
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 from dropstat.streaming import jobs as streams
@@ -34,21 +34,21 @@ def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_fact_table_stream_over_several_batches(spark, scratch):
+def test_player_results_stream_over_several_batches(spark, scratch):
     folder = os.path.join(scratch, "landing")
     root = os.path.join(scratch, "view")
     for day in range(3):
         land(spark, folder, day)
-        view = streams.fact_table_view(spark, root)
+        view = streams.player_results_view(spark, root)
         view.run(streams.file_stream(spark, folder, MOVE_LOG_SCHEMA, files_per_trigger=1))
     everything = spark.read.schema(MOVE_LOG_SCHEMA).parquet(folder)
-    assert sorted_rows(view.result()) == sorted_rows(user_game_info(everything))
+    assert sorted_rows(view.result()) == sorted_rows(player_results(everything))
     # A replay of an already processed batch changes nothing.
     raw = view.spark.read.parquet(view.raw_path)
     last = raw.agg({"_batch": "max"}).collect()[0][0]
     replay = raw.where(f"_batch = {last}").drop("part", "_batch")
     view.apply_batch(replay, last)
-    assert sorted_rows(view.result()) == sorted_rows(user_game_info(everything))
+    assert sorted_rows(view.result()) == sorted_rows(player_results(everything))
 
 
 def test_hourly_volume_stream_counts_late_rows(spark, scratch):
