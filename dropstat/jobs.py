@@ -354,9 +354,10 @@ def _stream_moves(spark, data_dir, make_view, name):
 
 
 def move_stream_dedup(spark, data_dir):
-    from dropstat.streaming.jobs import dedup_view
+    from dropstat.streaming.appended import distinct_moves
 
-    return _stream_moves(spark, data_dir, dedup_view, "move_stream_dedup")
+    source = f"{data_dir.rstrip('/')}/move_log.parquet"
+    return distinct_moves(spark, source, stream_root(spark, "distinct_moves", source))
 
 
 def move_stream_hourly_volume(spark, data_dir):
@@ -384,10 +385,12 @@ def move_stream_player_results(spark, data_dir):
 
 
 def profile_pages_stream(spark, data_dir):
-    from dropstat.streaming.jobs import PAGES_SCHEMA, profile_view, run_view
+    from dropstat.streaming.appended import ProfileStream
 
-    view = profile_view(spark, stream_root(spark, "profile_pages_stream", f"{data_dir}/profile_pages.parquet"))
-    return run_view(view, spark, f"{data_dir.rstrip('/')}/profile_pages.parquet", PAGES_SCHEMA)
+    source = f"{data_dir.rstrip('/')}/profile_pages.parquet"
+    stream = ProfileStream(spark, stream_root(spark, "profile_stream", source))
+    stream.run(source)
+    return stream.profiles()
 
 
 # Graphs

@@ -22,24 +22,23 @@ USER_COLUMNS = (
 )
 
 
-def records_with_data(pages: DataFrame, strict: bool = True) -> DataFrame:
+def records_with_data(pages: DataFrame) -> DataFrame:
     """Listed records with their position and the full parsed record."""
-    return parse_records(listed_pages(pages, strict=strict))
-
-
-def users_table(
-    pages: DataFrame, token: str = "data_", strict: bool = True, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """The flat profile dimension: every nested field becomes a column named by its path
-    joined with '_', with ``token`` removed wherever it occurs; arrays are exploded, a missing
-    or empty array counting as one NULL element. A name collision fails before any job.
-    ``strict=False`` leaves out shards whose listing is incomplete instead of failing, and
-    ``keep`` names page columns (shard, page, slot, fetched_at) to carry along."""
-    rename = token_remover(token, anywhere=True)
-    kept = [T.StructField(name, T.StringType()) for name in keep]
-    flattened_names(T.StructType(kept + PROFILE_RECORD_SCHEMA.fields), sep="_", rename=rename)
-    records = records_with_data(pages, strict=strict).select(*keep, "record.*")
-    return flatten_nested(records, sep="_", rename=rename)
+    return parse_records(listed_pages(pages))
+
+
+def flat_profiles(records: DataFrame, token: str = "data_", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattens the column ``record``: every nested field becomes a column named by its path joined
+    with '_', with ``token`` removed wherever it occurs; arrays are exploded, a missing or empty array
+    counting as one NULL element. ``keep`` names columns to carry along."""
+    return flatten_nested(records.select(*keep, "record.*"), sep="_", rename=token_remover(token, anywhere=True))
+
+
+def users_table(pages: DataFrame, token: str = "data_") -> DataFrame:
+    """The flat profile dimension: ``flat_profiles`` of every listed record. A name collision fails
+    before any job."""
+    flattened_names(PROFILE_RECORD_SCHEMA, sep="_", rename=token_remover(token, anywhere=True))
+    return flat_profiles(records_with_data(pages), token)
 
 
 def profile_languages(pages: DataFrame) -> DataFrame:

@@ -16,13 +16,11 @@ from pyspark.sql import types as T
 
 from dropstat.operators.outcomes import player_results
 from dropstat.plans import activity
-from dropstat.plans.profiles import users_table
 from dropstat.sources.csv_lines import parse_move_lines, quarantined_lines
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 from dropstat.streaming.incremental import PART, IncrementalView, hash_bucket, utc_day_number
 
 GAME_BUCKETS = 64
-SHARD_BUCKETS = 16
 FILE_BUCKETS = 64
 
 PAGES_SCHEMA = T.StructType(
@@ -70,14 +68,6 @@ def _with_part(df: DataFrame, part: Column) -> DataFrame:
     return df.withColumn(PART, part)
 
 
-def dedup_view(spark, root) -> IncrementalView:
-    """Distinct move rows, all six columns compared; exact repeats share a week."""
-    return IncrementalView(
-        spark, root, MOVE_LOG_SCHEMA, part_of=_day,
-        compute=lambda raw: raw.distinct(),
-    )
-
-
 def hourly_volume_view(spark, root) -> IncrementalView:
     def compute(raw: DataFrame) -> DataFrame:
         return (
@@ -128,25 +118,6 @@ def player_results_view(spark, root) -> IncrementalView:
     )
 
 
-PROFILE_COLUMNS = ("id", "email", "nat", "name_first", "name_last")
-
-
-def profile_view(spark, root) -> IncrementalView:
-    """The profile dimension's main columns, from shards whose listing is complete. Shards
-    never span buckets, so a bucket's pages settle its shards; pages above a shard's end
-    marker never count, even when they arrive later."""
-
-    def compute(raw: DataFrame) -> DataFrame:
-        users = users_table(raw.drop(PART), strict=False, keep=("shard",))
-        return users.select(*PROFILE_COLUMNS, hash_bucket("shard", SHARD_BUCKETS).alias(PART))
-
-    return IncrementalView(
-        spark, root, PAGES_SCHEMA,
-        part_of=lambda df: hash_bucket("shard", SHARD_BUCKETS),
-        compute=compute,
-    )
-
-
 def csv_landing_view(spark, root) -> IncrementalView:
     """Typed move rows of landed CSV files, plus the quarantined lines as a side output named
     ``quarantine``. A landed file is never split across input files, so the file bucket of a

@@ -1,13 +1,18 @@
 """Streams over files that arrive in several batches, including a replayed batch after a
 restart, compared with the batch jobs over all rows. The games are made up."""
 
+import json
 import os
 from datetime import datetime, timedelta
 
+import pytest
+
 from dropstat.operators.outcomes import player_results
 from dropstat.plans.activity import hourly_move_volume
+from dropstat.plans.profiles import users_table
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 from dropstat.streaming import jobs as streams
+from dropstat.streaming.appended import PROFILE_COLUMNS, ProfileStream, distinct_moves
 
 T0 = datetime(2026, 1, 1, 10, 0)
 
@@ -62,43 +67,58 @@ def test_hourly_volume_stream_counts_late_rows(spark, scratch):
     assert sorted_rows(view.result()) == sorted_rows(hourly_move_volume(everything))
 
 
-def test_dedup_stream_keeps_one_of_each_row(spark, scratch):
-    folder = os.path.join(scratch, "landing")
+def test_distinct_moves_are_appended_once(spark, scratch):
+    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
     for day in range(3):
         land(spark, folder, day)
-    view = streams.dedup_view(spark, os.path.join(scratch, "view"))
-    view.run(streams.file_stream(spark, folder, MOVE_LOG_SCHEMA, files_per_trigger=2))
+        got = distinct_moves(spark, folder, root, files_per_trigger=1)
+    files = sorted(name for name in os.listdir(f"{root}/moves") if name.endswith(".parquet"))
     everything = spark.read.schema(MOVE_LOG_SCHEMA).parquet(folder)
-    assert sorted_rows(view.result()) == sorted_rows(everything.distinct())
-
+    assert sorted_rows(got) == sorted_rows(everything.distinct())
+    # a restart finds nothing new; repeats that arrive now add nothing
+    distinct_moves(spark, folder, root)
+    land(spark, folder, 1)
+    assert sorted_rows(distinct_moves(spark, folder, root)) == sorted_rows(everything.distinct())
+    assert set(files) <= set(os.listdir(f"{root}/moves"))
 
-def test_profile_stream_closes_shards_at_their_end_marker(spark, scratch):
-    import json
 
-    from dropstat.plans.profiles import users_table
+def profile_page(shard, number, records):
+    """A page of made-up profiles, or one with the given text."""
+    body = records if isinstance(records, str) else json.dumps(
+        [{"id": i, "data": {"email": f"p{i}@example.com", "nat": "FI", "languages": ["fi", "en"]}} for i in records]
+    )
+    return (shard, number, body, T0 + timedelta(seconds=number))
 
-    schema = "shard bigint, page int, body string, fetched_at timestamp"
-
-    def page(shard, no, records):
-        body = records if isinstance(records, str) else json.dumps(
-            [{"id": i, "data": {"email": f"p{i}@example.com", "nat": "FI", "languages": ["fi", "en"]}} for i in records]
-        )
-        return (shard, no, body, T0 + timedelta(seconds=no))
 
+def test_profile_stream_closes_shards_at_their_end(spark, scratch):
     arrivals = [
-        [page(0, 0, [1, 2]), page(1, 0, [5])],
-        [page(0, 1, "[ ]"), page(1, 1, [6])],
-        [page(0, 2, [3]), page(1, 2, "[]")],  # shard 0's stale page arrives after its end
+        ([profile_page(0, 0, [1, 2]), profile_page(1, 1, [6]), profile_page(2, 0, "[]")], {(0, None), (1, None)}),
+        ([profile_page(0, 3, "[]"), profile_page(1, 2, "[]"), profile_page(0, 2, [3])], {(0, 3), (1, 2)}),
+        ([profile_page(0, 1, "[ ]"), profile_page(1, 0, [5, 5]), profile_page(2, 1, "no JSON")], set()),  # shard 0 ends earlier than known
+        ([profile_page(3, 0, [7])], {(3, None)}),
     ]
     folder = os.path.join(scratch, "pages")
-    view = streams.profile_view(spark, os.path.join(scratch, "view"))
-    for rows in arrivals:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
-        view.run(streams.file_stream(spark, folder, streams.PAGES_SCHEMA, files_per_trigger=1))
-    everything = spark.read.schema(streams.PAGES_SCHEMA).parquet(folder)
-    expected = users_table(everything).select(*streams.PROFILE_COLUMNS)
-    assert sorted_rows(view.result()) == sorted_rows(expected)
-    assert sorted({r.id for r in view.result().collect()}) == [1, 2, 5, 6]
+    pages = []
+    for rows, pending in arrivals:
+        spark.createDataFrame(rows, streams.PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        pages += rows
+        stream = ProfileStream(spark, os.path.join(scratch, "stream"))
+        stream.run(folder, files_per_trigger=1)
+        assert set(map(tuple, stream.pending().collect())) == pending
+    stream.run(folder)
+    expected = users_table(spark.createDataFrame([row for row in pages if row[0] < 3], streams.PAGES_SCHEMA)).select(*PROFILE_COLUMNS)
+    assert sorted_rows(stream.profiles()) == sorted_rows(expected)
+    assert sorted(row.id for row in stream.profiles().collect()) == sorted([1, 2, 5, 5, 6] * 2)
+
+
+def test_profile_stream_names_an_unreadable_page(spark, scratch):
+    folder = os.path.join(scratch, "pages")
+    rows = [profile_page(4, 0, [1]), profile_page(4, 1, "no JSON"), profile_page(4, 2, "[]")]
+    spark.createDataFrame(rows, streams.PAGES_SCHEMA).write.parquet(folder)
+    stream = ProfileStream(spark, os.path.join(scratch, "stream"))
+    stream.run(folder)
+    with pytest.raises(Exception, match="shard 4 is unusable: page 1"):
+        stream.profiles().collect()
 
 
 def test_csv_landing_stream_reads_each_file_once_and_quarantines(spark, scratch):
