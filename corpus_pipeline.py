@@ -21,9 +21,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.grade(docs, jobs.quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")), carry=True)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Adds ``row_key``, made of id and text, as ids may repeat or be missing. Documents without an id have the largest keys."""
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Adds a key made of id and text, as ids may repeat or be missing, and names its column, unlike any of ``docs``.
+
+    Documents without an id have the largest keys."""
+    key = "_" * max(map(len, docs.columns)) + "key"
+    return docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))), key
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,23 +36,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     through others. Different texts under one id are judged each on its own; of rows that repeat id
     and text one stays. Only rows with neither an id nor words all stay.
     """
-    keyed = _keyed(docs)
-    groups = jaccard_join.jaccard_components(keyed, shingle=5, percent=80, id_col="row_key")
-    copies = groups.where("row_key != component_id").select("row_key").distinct()
-    kept = keyed.join(copies, "row_key", "left_anti")
-    repeated = groups.where("n_shingles > 0 or not row_key.no_id").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
+    keyed, key = _keyed(docs)
+    groups = jaccard_join.jaccard_components(keyed, shingle=5, percent=80, id_col=key)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    kept = keyed.join(copies, key, "left_anti")
+    named = groups.where((F.col("n_shingles") > 0) | ~F.col(f"{key}.no_id"))
+    repeated = named.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return kept.join(repeated, key, "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, key, "left_semi").dropDuplicates([key]).select(docs.columns)
     )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    keyed = _keyed(docs)
-    leaks = decontamination.contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row_key")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = decontamination.contaminated(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropstat.llm.arrays import chunks, mix, words
+from dropstat.llm.arrays import RollingHash, Words, chunks, mix, words
 from dropstat.llm.hash_filter import hash_filter
 
 #: Which of ten consecutive words each seed reads. Any two replaced words in 14 leave a seed intact,
@@ -34,10 +34,30 @@ def _caseless(text: Column) -> Column:
     return F.lower(F.translate(F.upper(text), "İΣ", "Iσ"))
 
 
+def _short(rows: pa.RecordBatch, found: Words, id_col: str, outside: int, keep=None) -> pa.RecordBatch:
+    """One seed for each text of fewer words than a mask has: all its words."""
+    size = np.diff(found.rows)
+    short = np.flatnonzero((size > 0) & (size < SPAN))
+    seed = mix(RollingHash(found.hash).slices(found.rows[short], found.rows[short + 1]))
+    if keep is not None:
+        known = keep.value(seed)
+        short, seed = short[known], seed[known]
+    around = np.full((len(short), SPAN + 2 * _AROUND), outside, np.int64)
+    place = np.arange(SPAN)
+    line, at = np.nonzero(place < size[short][:, None])
+    around[line, at] = found.hash[found.rows[short][line] + at].view(np.int64) | 2
+    ends = (np.arange(len(short) + 1) * around.shape[1]).astype(np.int32)
+    return pa.record_batch({
+        "seed": seed.view(np.int64), id_col: rows.column("id").take(pa.array(short)), f"{id_col}_at": np.zeros(len(short), np.int32),
+        f"{id_col}_words": pa.ListArray.from_arrays(ends, around.ravel()),
+    })
+
+
 def _seeds(rows: pa.RecordBatch, id_col: str, outside: int, keep=None) -> Iterator[pa.RecordBatch]:
     """The seeds of some texts, each with the words around it; ``outside`` stands where a text has none."""
     for rows, texts in chunks(rows):
         found = words(texts, _BARE)
+        yield _short(rows, found, id_col, outside, keep)
         row, n = found.row_of_word(), len(found.hash) - SPAN + 1
         if n <= 0:
             continue
@@ -84,8 +104,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Returns ``id_col``, ``item_col``, and of the best matching stretch how many words were
     ``compared`` and ``agreeing``. Words are compared without marks and without regard to case, in
-    any script. Items of fewer than ten words are too short to tell from chance and never match; nor
-    do null texts.
+    any script. An item of fewer than ten words is too short to tell from chance within a text: it
+    matches only texts that consist of just these words. Null texts and texts without words never match.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col)))
 

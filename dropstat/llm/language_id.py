@@ -24,8 +24,8 @@ GRAM = 3
 MIN_SHARE = 2e-5
 #: Slots of the filter (a power of two) and slots read for each n-gram.
 SLOTS, PROBES = 1 << 20, 3
-#: The most languages one filter can tell apart: one bit each.
-MAX_LANGUAGES = 64
+#: The most languages one filter can tell apart. Each 64 of them take another 8 MB.
+MAX_LANGUAGES = 1024
 UNDETERMINED = "und"
 
 _letters: np.ndarray | None = None
@@ -66,14 +66,14 @@ def _grams(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    slots: np.ndarray
+    slots: np.ndarray  # one row for each 64 languages
     false_positive: np.ndarray  # for each language
 
     def matches(self, grams: np.ndarray) -> np.ndarray:
-        """A bitmask of languages for each n-gram."""
-        found = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
+        """A bitmask of languages for each n-gram, one row for each 64 languages."""
+        found = np.full((len(self.slots), len(grams)), np.iinfo(np.uint64).max, np.uint64)
         for slot in _slots(grams):
-            found &= self.slots[slot]
+            found &= self.slots[:, slot]
         return found
 
 
@@ -114,12 +114,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages in {lang_col!r}")
     languages = sorted(totals)
-    slots = np.zeros(SLOTS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
     for i, name in enumerate(languages):
         kept = counts.where((F.col("lang") == name) & (F.col("n") >= MIN_SHARE * totals[name])).select("gram").toArrow()
         for slot in _slots(kept["gram"].to_numpy().view(np.uint64)):
-            slots[slot] |= np.uint64(1 << i)
-    filled = [float(np.mean((slots >> np.uint64(i)) & np.uint64(1))) for i in range(len(languages))]
+            slots[i // 64, slot] |= np.uint64(1 << i % 64)
+    filled = [float(np.mean((slots[i // 64] >> np.uint64(i % 64)) & np.uint64(1))) for i in range(len(languages))]
     return LanguageFilter(languages, slots, np.array(filled) ** PROBES)
 
 
@@ -140,7 +140,7 @@ def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text
                 n = np.maximum(np.bincount(row, minlength=len(rows)), 1)
                 share = np.zeros((len(rows), len(names)))
                 for i, noise in enumerate(model.false_positive):
-                    hits = np.bincount(row, (found >> np.uint64(i)) & np.uint64(1), len(rows))
+                    hits = np.bincount(row, (found[i // 64] >> np.uint64(i % 64)) & np.uint64(1), len(rows))
                     share[:, i] = np.clip((hits / n - noise) / (1 - noise), 0, 1)
                 best = share[:, :-1].argmax(1) if model.languages else np.zeros(len(rows), int)
                 best[letters == 0] = len(names) - 1

@@ -27,8 +27,8 @@ LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"
 NEAR = 5
 #: Share of an entity's information that a word may reveal.
 DISCLOSURE = 0.9
-#: Different surroundings in which a word must stand beside an entity. Copies of one text count once.
-SETTINGS = 3
+#: Texts without evidence that are added to those with a word when its chance to reveal is estimated.
+PRIOR = 0.5
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -72,26 +72,21 @@ def _surroundings(text: str, found: list[tuple[int, int, int]]) -> Iterator[dict
     """The words near each entity that are part of none."""
     taken = sorted((start, end) for _, start, end in found)
     for kind, start, end in found:
-        low, high = start, end
-        near = []
-        for match, _ in zip(_WORD.finditer(text, end), range(NEAR), strict=False):
-            near.append(match.span())
-            high = match.end()
+        near = [match.span() for match, _ in zip(_WORD.finditer(text, end), range(NEAR), strict=False)]
         back = max(0, start - 40 * NEAR)  # longer words than that tell nothing
         for match in list(_WORD.finditer(text, back, start))[-NEAR:]:
             if match.start() > back or back == 0:
                 near.append(match.span())
-                low = min(low, match.start())
         entity = re.sub(r"[^0-9]", "", text[start:end]) if kind else text[start:end].lower()
         for a, b in near:
             if not any(x < b and a < y for x, y in taken):
-                yield {"entity": f"{kind}:{entity}", "word": text[a:b], "setting": text[low:start] + "\0" + text[end:high], "start": a, "end": b}
+                yield {"entity": f"{kind}:{entity}", "word": text[a:b], "start": a, "end": b}
 
 
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
-_NEAR = "array<struct<entity:string,word:string,setting:string,start:int,end:int>>"
+_NEAR = "array<struct<entity:string,word:string,start:int,end:int>>"
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR_ARROW = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), ("setting", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_NEAR_ARROW = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +105,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, word) pairs where the word reveals more of the entity than ``DISCLOSURE``."""
     near = found.where(F.size("near") > 0).select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    pairs = (
-        near.groupBy("entity", "word", "setting", "id", "text_hash").agg(F.lit(1).alias("one"))
-        .groupBy("entity", "word", "setting").agg(F.count("*").alias("n"))
-        .groupBy("entity", "word").agg(F.count("*").alias("settings"), F.sum("n").alias("together"))
-        .where(F.col("settings") >= SETTINGS).checkpoint()
-    )
+    pairs = near.select("entity", "word", "id", "text_hash").distinct().groupBy("entity", "word").agg(F.count("*").alias("together")).checkpoint()
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,9 +133,10 @@ def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
     seen = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("word_texts")).join(keys, "key").select("word", "word_texts")
     entities = near.select("entity", "id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
     every = found.agg(F.count("*").alias("texts")).collect()[0][0]
-    p = lambda column: F.col(column) / every
-    shared = F.log(p("together") / (p("word_texts") * p("entity_texts")))
-    return pairs.join(seen, "word").join(entities, "entity").where(shared >= DISCLOSURE * -F.log(p("entity_texts"))).where(F.col("entity_texts") < every).select("entity", "word")
+    chance = F.col("entity_texts") / every
+    with_word = (F.col("together") + PRIOR * chance) / (F.col("word_texts") + PRIOR)
+    shared = F.log(with_word / chance)
+    return pairs.join(seen, "word").join(entities, "entity").where((shared >= DISCLOSURE * -F.log(chance)) & (chance < 1)).select("entity", "word")
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -126,10 +126,10 @@ def _telling(rated: DataFrame) -> list[int]:
 
 
 def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> OrdinalModel:
-    """Fits on at most ``sample`` of the texts that ``ratings`` (``id_col``, ``grade`` from 0) covers.
+    """Fits on at most ``sample`` of the ratings (``id_col``, ``grade`` from 0), by the hash of their id.
 
     Ratings that are null are left out. An id that is rated or occurs more than once takes part
-    once for each combination.
+    once for each combination, up to ``2 * sample`` combinations in all.
     """
     rated = (
         ratings.where(F.col(id_col).isNotNull() & F.col("grade").isNotNull())

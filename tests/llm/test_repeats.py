@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dropstat.llm import decontamination, jaccard_join, repeated_spans, suffix_dedup, vector_search
@@ -132,7 +133,9 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, table):
                 copy[at] = "other"
             expected.add((len(texts), item))
             texts.append(" ".join([*pick.choices(words, k=30), *copy, *pick.choices(words, k=30)]).upper())
-    texts.append(" ".join(items[4]))  # an item of five words is too short to count
+    # an item of five words counts only where a text has no others
+    expected.add((len(texts), 4))
+    texts += [" ".join(items[4]).title() + "!", " ".join([*items[4], "more"]), " ".join(items[4][:4])]
     benchmark = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (9, None), (10, "")], "item_id long, text string")
     found = decontamination.contaminated(table(texts), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
@@ -188,8 +191,8 @@ def test_stages_judge_each_text_where_ids_repeat_or_are_missing(spark, table, tm
     one, two, three, leak = (" ".join(pick.choices([f"w{i}" for i in range(500)], k=60)) for _ in range(4))
     spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(0, one), (1, two), (1, one), (None, one + " more"), (None, three), (None, three), (2, leak), (2, "short"), (None, leak + " more"), (None, None), (None, None)]
-    docs = table([text for _, text in rows], [i for i, _ in rows])
-    left = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    docs = table([text for _, text in rows], [i for i, _ in rows]).withColumn("row_key", F.lit("mine"))
+    left = lambda found: sorted(((r.doc_id, r.text) for r in found.where("row_key = 'mine'").collect()), key=str)
     stages = dict(corpus_pipeline.STAGES)
     expected = [(0, one), (1, two), (2, leak), (2, "short"), (None, three), (None, None), (None, None)]
     assert left(stages["near_copies"](spark, docs, str(tmp_path))) == sorted(expected, key=str)

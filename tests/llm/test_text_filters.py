@@ -131,6 +131,22 @@ def test_entities_match_the_plain_patterns():
         assert found == expected
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # 70 invented languages, each with letters of its own
+    rows = [(i, " ".join(chr(0x4E00 + 40 * i + j) * 3 for j in range(20)), f"l{i:02d}") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == f"l{r.doc_id:02d}" for r in language_id.predict(docs, language_id.fit(docs)).collect())
+
+
+def test_names_seen_once_are_replaced_and_common_words_stay(table):
+    # names, numbers and addresses made up for the test
+    texts = ["write to Quillon at q@b.example.org today", "Mabrit has the phone +44 20 7946 0958 now", "call Mabrit on +44 20 7946 0958 today"]
+    texts += ["write to someone at home today, who has the phone now or will call on it"] * 10 + [f"other text {i}" for i in range(300)]
+    found = {r.doc_id: r.text for r in personal_data.sanitise(table(texts)).collect()}
+    assert [found[i] for i in range(3)] == ["write to [TERM] at [EMAIL] today", "[TERM] has the phone [PHONE] now", "call [TERM] on [PHONE] today"]
+    assert [found[i] for i in range(3, len(texts))] == texts[3:]
+
+
 def test_words_that_reveal_a_person_are_replaced(table):
     # names and addresses made up for the test
     texts = [f"note {w} mail to Zebulon at z@b.example.org {w} end" for w in "abcdef"] + ["plain mail to note at end"] * 50 + ODD
