@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropstat.llm.arrays import chunks, words
@@ -104,8 +104,21 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, word) pairs where the word reveals more of the entity than ``DISCLOSURE``."""
-    near = found.where(F.size("near") > 0).select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    pairs = near.select("entity", "word", "id", "text_hash").distinct().groupBy("entity", "word").agg(F.count("*").alias("together")).checkpoint()
+    near = found.where(F.size("near") > 0).select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.entity", "n.word").distinct()
+    every = found.agg(F.count("*").alias("texts")).collect()[0][0]
+    chance = F.col("entity_texts") / every
+
+    def reveals(word_texts: str) -> Column:
+        with_word = (F.col("together") + PRIOR * chance) / (F.col(word_texts) + PRIOR)
+        return (F.log(with_word / chance) >= DISCLOSURE * -F.log(chance)) & (chance < 1)
+
+    entities = near.select("entity", "id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    beside = near.select("word", "id", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("beside_texts"))
+    # A word is in at least as many texts as it stands beside entities in: that rules most words out.
+    pairs = (
+        near.groupBy("entity", "word").agg(F.count("*").alias("together"))
+        .join(entities, "entity").join(beside, "word").where(reveals("beside_texts")).checkpoint()
+    )
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,12 +144,7 @@ def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"key": value.view(np.int64), "n": n})
 
     seen = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("word_texts")).join(keys, "key").select("word", "word_texts")
-    entities = near.select("entity", "id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    every = found.agg(F.count("*").alias("texts")).collect()[0][0]
-    chance = F.col("entity_texts") / every
-    with_word = (F.col("together") + PRIOR * chance) / (F.col("word_texts") + PRIOR)
-    shared = F.log(with_word / chance)
-    return pairs.join(seen, "word").join(entities, "entity").where((shared >= DISCLOSURE * -F.log(chance)) & (chance < 1)).select("entity", "word")
+    return pairs.join(seen, "word").where(reveals("word_texts")).select("entity", "word")
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
