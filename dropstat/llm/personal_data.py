@@ -10,7 +10,7 @@ above a threshold are replaced as well.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,27 +84,56 @@ def _surroundings(text: str, found: list[tuple[int, int, int]]) -> Iterator[dict
 
 
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
-_NEAR = "array<struct<entity:string,word:string,start:int,end:int>>"
+_NEAR = "array<struct<entity:string,word:string,start:int,end:int,seen:long>>"
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-_NEAR_ARROW = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_NEAR_ARROW = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("seen", pa.int64())]))
+
+
+def _text_counts(batch: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the wanted words in a batch of texts, and in how many texts each of them is."""
+    hashes = [np.empty(0, np.uint64)]
+    for _, part in chunks(batch):
+        known = words(part)
+        use = wanted(known.hash)
+        row, each = known.row_of_word()[use], known.hash[use]
+        order = np.lexsort((each, row))
+        row, each = row[order], each[order]
+        first = np.ones(len(row), bool)
+        first[1:] = (row[1:] != row[:-1]) | (each[1:] != each[:-1])
+        hashes.append(each[first])
+    return np.unique(np.concatenate(hashes), return_counts=True)
+
+
+def _word_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    """The hash of each word of a batch that has one word in each row."""
+    return np.concatenate([np.empty(0, np.uint64), *(words(part).hash for _, part in chunks(batch, "word"))])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of each text and the words near them, with the number of texts of the batch that have the word."""
     for batch in batches:
+        spans, near = [], []
         for rows, texts in chunks(batch):
             marks = np.concatenate(([0], np.cumsum((texts.data == 0x40) | ((texts.data >= 0x30) & (texts.data <= 0x39)))))
             marked = np.diff(marks[texts.offsets]) > 0
-            spans, near = [], []
             for row, text in enumerate(rows.column("text")):
                 found = find_entities(text.as_py() or "") if marked[row] else []
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
                 near.append(list(_surroundings(text.as_py(), found)) if found else [])
-            yield pa.record_batch({"id": rows.column("id"), "text_hash": rows.column("text_hash"), "entities": pa.array(spans, _SPANS_ARROW), "near": pa.array(near, _NEAR_ARROW)})
+        beside = sorted({each["word"] for some in near for each in some})
+        if beside:
+            own = _word_hashes(pa.record_batch({"word": beside}))
+            order = np.sort(own)
+            value, n = _text_counts(batch, lambda hashes: order[np.minimum(np.searchsorted(order, hashes), len(order) - 1)] == hashes)
+            seen = dict(zip(beside, n[np.searchsorted(value, own)].tolist(), strict=True))
+            for each in (each for some in near for each in some):
+                each["seen"] = seen[each["word"]]
+        yield pa.record_batch({"id": batch.column("id"), "text_hash": batch.column("text_hash"), "entities": pa.array(spans, _SPANS_ARROW), "near": pa.array(near, _NEAR_ARROW)})
 
 
 def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, word) pairs where the word reveals more of the entity than ``DISCLOSURE``."""
-    near = found.where(F.size("near") > 0).select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.entity", "n.word").distinct()
+    near = found.where(F.size("near") > 0).select("id", "text_hash", F.explode("near").alias("n")).groupBy("id", "text_hash", "n.entity", "n.word").agg(F.max("n.seen").alias("seen"))
     every = found.agg(F.count("*").alias("texts")).collect()[0][0]
     chance = F.col("entity_texts") / every
 
@@ -113,34 +142,23 @@ def _revealing(found: DataFrame, texts: DataFrame) -> DataFrame:
         return (F.log(with_word / chance) >= DISCLOSURE * -F.log(chance)) & (chance < 1)
 
     entities = near.select("entity", "id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    beside = near.select("word", "id", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("beside_texts"))
-    # A word is in at least as many texts as it stands beside entities in: that rules most words out.
+    beside = near.groupBy("word", "id", "text_hash").agg(F.max("seen").alias("seen")).groupBy("word").agg(F.greatest(F.count("*"), F.max("seen")).alias("least_texts"))
+    # A word is in at least as many texts as it stands beside entities in, or as one batch has: that rules most words out.
     pairs = (
         near.groupBy("entity", "word").agg(F.count("*").alias("together"))
-        .join(entities, "entity").join(beside, "word").where(reveals("beside_texts")).checkpoint()
+        .join(entities, "entity").join(beside, "word").where(reveals("least_texts")).checkpoint()
     )
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, part in chunks(batch, "word"):
-                yield pa.record_batch({"key": words(part).hash.view(np.int64), "word": rows.column("word")})
+            yield pa.record_batch({"key": _word_hashes(batch).view(np.int64), "word": batch.column("word")})
 
     keys = pairs.select("word").distinct().mapInArrow(key, "key long, word string").checkpoint()
     wanted = hash_filter(keys, "key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = []
-            for _, part in chunks(batch):
-                known = words(part)
-                use = wanted.value(known.hash)
-                row, each = known.row_of_word()[use], known.hash[use]
-                order = np.lexsort((each, row))
-                row, each = row[order], each[order]
-                first = np.ones(len(row), bool)
-                first[1:] = (row[1:] != row[:-1]) | (each[1:] != each[:-1])
-                hashes.append(each[first])
-            value, n = np.unique(np.concatenate(hashes), return_counts=True) if hashes else (np.empty(0, np.uint64), np.empty(0, np.int64))
+            value, n = _text_counts(batch, wanted.value)
             yield pa.record_batch({"key": value.view(np.int64), "n": n})
 
     seen = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("word_texts")).join(keys, "key").select("word", "word_texts")
