@@ -1,4 +1,4 @@
-"""A bitmap of hashes, of a fixed size whatever the data, that tasks use to skip most rows early.
+"""A bitmap of hashes, of bounded size whatever the data, that tasks use to skip most rows early.
 
 A filter never rejects a hash it was built from. It lets some others pass, so what it lets
 through is always settled by an exact join afterwards: more data makes the filter less
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 #: log2 of the number of bits: 2**26 bits are 8 MB for the driver and for each Python worker.
 FILTER_BITS = 26
+#: The same for the largest filter that ``filter_bits`` asks for: 32 MB.
+MOST_BITS = 28
+
+
+def filter_bits(n: int) -> int:
+    """The size of a filter that lets one in eight or fewer other hashes pass, given ``n`` hashes, up to ``MOST_BITS``."""
+    return max(16, min(MOST_BITS, (8 * n).bit_length()))
 
 
 class HashFilter:

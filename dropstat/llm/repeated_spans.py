@@ -1,12 +1,15 @@
 """Removal of long word sequences that another document has already.
 
-Every run of ``WINDOW`` words is an edge of a de Bruijn graph: it leads from its first
-``WINDOW - 1`` words to its last. A document is a path, and documents that share a passage share
-the edges. Most edges never branch, so the graph is compacted before any edge is written out:
-the edges around one anchor (the word group of least hash in the edge, as its content decides)
-form a path, and a path that every document takes alike stays one row. Only where documents part
-within a path are its edges compared one by one. Each row keeps the document and word position
-it came from, and these place the repeated edges back in the texts.
+Every run of ``WINDOW`` words is an edge of a de Bruijn graph: it leads from the node of its first
+``WINDOW - 1`` words to the node of its last. A document is a path, and documents that share a
+passage share the edges. A node branches if documents reach or leave it in different ways, or start
+or end there. Documents that meet on a path without branches stay together to its end, so each such
+path is compacted to one row a document: its first edge, which names the path, and the document and
+word positions it came from. These place the paths that repeat back in the texts.
+
+Few nodes branch. So that not every node has to be written out, the nodes around one anchor (the
+word group of least hash in the node, as its content decides) are first compared as a whole: where
+all documents pass an anchor alike, none of its nodes branches.
 """
 
 from __future__ import annotations
@@ -16,60 +19,75 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropstat.llm.arrays import RollingHash, Texts, chunks, spread, window_anchors, words
-from dropstat.llm.hash_filter import hash_filter
+from dropstat.llm.arrays import RollingHash, Texts, chunks, mix, spread, window_anchors, words
+from dropstat.llm.hash_filter import HashFilter, filter_bits, hash_filter
 
 WINDOW = 50
-#: Words of an anchor. Each edge has ``window - anchor + 1`` candidates.
+#: Words of an anchor. Each node has ``window - anchor`` candidates.
 ANCHOR = 10
 
 
-def _paths(texts: Texts, window: int, anchor: int) -> tuple:
-    """The words of some texts, and of each path: its row, anchor, first edge and number of edges."""
-    found = words(texts)
-    rolling = RollingHash(found.hash)
-    row = found.row_of_word()
-    n = max(0, len(row) - window + 1)
-    at = window_anchors(rolling.windows(anchor), window - anchor + 1)[:n]
-    inside = row[:n] == row[window - 1 :][:n]
-    begins = inside.copy()
-    begins[1:] &= ~(inside[:-1] & (at[1:] == at[:-1]))
-    first = np.flatnonzero(begins)
-    count = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else first
-    anchors = rolling.slices(at[first], at[first] + anchor)
-    return found, rolling, row[first], anchors, first, count
-
-
-def _units(batch: pa.RecordBatch, window: int, anchor: int, shared=None, branching=None) -> Iterator[pa.RecordBatch]:
-    """The paths of a batch, or with filters: those whose anchor is shared, cut into edges where it branches."""
-    for rows, texts in chunks(batch):
-        found, rolling, row, anchors, at, count = _paths(texts, window, anchor)
-        if shared is not None:
-            keep = shared.value(anchors)
-            row, anchors, at, count = row[keep], anchors[keep], at[keep], count[keep]
-            apart = branching.value(anchors)
-            single = spread(at[apart], count[apart])
-            row = np.concatenate((row[~apart], np.repeat(row[apart], count[apart])))
-            anchors = np.concatenate((anchors[~apart], np.repeat(anchors[apart], count[apart])))
-            at, count = np.concatenate((at[~apart], single)), np.concatenate((count[~apart], np.ones(len(single), np.int64)))
-        first = at - found.rows[row]
-        to = first + count + window - 1
-        yield pa.record_batch({
-            "anchor": anchors.view(np.int64), "path": rolling.slices(at, at + count + window - 1).view(np.int64),
-            "id": rows.column("id").take(pa.array(row)), "text_hash": rows.column("text_hash").take(pa.array(row)),
-            "first": first.astype(np.int32), "last": to.astype(np.int32),
+class _Graph:
+    """The nodes of some texts, in runs of neighbours that have one anchor in common."""
+
+    def __init__(self, rows: pa.RecordBatch, texts: Texts, window: int, anchor: int):
+        self.rows, self.size = rows, window - 1
+        found = words(texts)
+        self.starts, self.hash = found.rows, RollingHash(found.hash)
+        self.texts = mix(rows.column("id").to_numpy().view(np.uint64)) ^ rows.column("text_hash").to_numpy().view(np.uint64)
+        row = found.row_of_word()
+        n = max(0, len(row) - self.size + 1)
+        at = window_anchors(self.hash.windows(anchor), self.size - anchor + 1)[:n]
+        inside = row[:n] == row[self.size - 1 :][:n]
+        begins = inside.copy()
+        begins[1:] &= ~(inside[:-1] & (at[1:] == at[:-1]))
+        self.first = np.flatnonzero(begins)
+        self.count = np.add.reduceat(inside, self.first, dtype=np.int64) if len(self.first) else self.first
+        self.row = row[self.first]
+        self.anchor = self.hash.slices(at[self.first], at[self.first] + anchor)
+
+    def surroundings(self, row: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+        """A hash of ``count`` nodes from ``first`` on with the word before and the word after. Where a text starts or ends, no other text has the same."""
+        last = first + count + self.size - 1
+        starts, ends = first == self.starts[row], last == self.starts[row + 1]
+        return self.hash.slices(first - ~starts, last + ~ends) ^ np.where(starts | ends, self.texts[row], np.uint64(0))
+
+    def runs(self) -> pa.RecordBatch:
+        around = self.surroundings(self.row, self.first, self.count)
+        return pa.record_batch({"anchor": self.anchor.view(np.int64), "around": around.view(np.int64), "id": self.rows.column("id").take(pa.array(self.row))})
+
+    def nodes(self, anchors: HashFilter, only: HashFilter | None) -> pa.RecordBatch:
+        """The nodes of some anchors, each with the edge that leaves it (null at a text's end)."""
+        run = np.flatnonzero(anchors(self.anchor))
+        at, row = spread(self.first[run], self.count[run]), np.repeat(self.row[run], self.count[run])
+        node = self.hash.slices(at, at + self.size)
+        if only is not None:
+            keep = only(node)
+            at, row, node = at[keep], row[keep], node[keep]
+        ends = at + self.size == self.starts[row + 1]
+        edge = self.hash.slices(at, at + self.size + ~ends)
+        return pa.record_batch({
+            "node": node.view(np.int64), "around": self.surroundings(row, at, 1).view(np.int64), "edge": pa.array(edge.view(np.int64), mask=ends),
+            "id": self.rows.column("id").take(pa.array(row)), "text_hash": self.rows.column("text_hash").take(pa.array(row)),
+            "at": (at - self.starts[row]).astype(np.int32),
         })
 
 
-_UNIT = "anchor long, path long, id long, text_hash long, first int, last int"
-
-
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(F.col(id_col).alias("own_id"), ids.alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    text_hash = F.xxhash64(text_col)
+    return docs.select(F.col(id_col).alias("own_id"), ids.alias("id"), text_hash.alias("text_hash"), F.col(text_col).alias("text"))
+
+
+def _differing(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that texts of different ids share and that have different surroundings."""
+    return (
+        rows.groupBy(key).agg(*(f(c).alias(f"{name}_{c}") for c in ("around", "id") for name, f in (("low", F.min), ("high", F.max))))
+        .where("low_around != high_around and low_id != high_id").select(key).checkpoint()
+    )
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -77,29 +95,35 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id`` (a null id counts as the largest), ``text_hash`` (``xxhash64`` of the text) and
     the words ``first`` to ``last``, the latter exclusive; spans may overlap. Rows with the same id
-    never repeat each other, so a row that occurs twice keeps what its twin keeps.
+    never repeat each other, so a row that occurs twice keeps what its twin keeps. Texts shorter
+    than a window, empty and null ones repeat nothing; an empty table gives no rows.
     """
     texts = _keyed(docs, id_col, text_col).select("id", "text_hash", "text")
 
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _units(batch, window, anchor)
-
-    seen = (
-        texts.mapInArrow(paths, _UNIT).groupBy("anchor")
-        .agg(F.min("path").alias("low"), F.max("path").alias("high"), F.min("id").alias("near"), F.max("id").alias("far"))
-        .where("near != far").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
-        .checkpoint()
-    )
-    shared, branching = hash_filter(seen, "anchor"), hash_filter(seen.where("branches"), "anchor")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _units(batch, window, anchor, shared, branching)
-
-    units = texts.mapInArrow(cut, _UNIT)
-    earliest = units.groupBy("path").agg(F.min("id").alias("near"), F.max("id").alias("far")).where("near != far").select("path", "near")
-    return units.join(earliest, "path").where("near < id").select("id", "text_hash", "first", "last")
+            for rows, some in chunks(batch):
+                yield _Graph(rows, some, window, anchor).runs()
+
+    def nodes(anchors, only=None) -> DataFrame:
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, some in chunks(batch):
+                    yield _Graph(rows, some, window, anchor).nodes(anchors.value, only and only.value)
+
+        return texts.mapInArrow(write, "node long, around long, edge long, id long, text_hash long, at int")
+
+    crossed = _differing(texts.mapInArrow(runs, "anchor long, around long, id long"), "anchor")
+    anchors = hash_filter(crossed, "anchor", filter_bits(crossed.count()))
+    branching = _differing(nodes(anchors), "node")
+    cuts = nodes(anchors, hash_filter(branching, "node", filter_bits(branching.count()))).join(branching, "node")
+    # A path runs from one branching node of a text to the next. (A row that occurs twice also gives
+    # paths without an edge, which lie within the real ones.)
+    along = Window.partitionBy("id", "text_hash").orderBy("at")
+    paths = cuts.select("edge", "id", "text_hash", "at", F.lead("at").over(along).alias("to")).where("edge is not null and to is not null").checkpoint()
+    earliest = paths.groupBy("edge").agg(F.min("id").alias("near"), F.max("id").alias("far")).where("near != far").select("edge", "near")
+    repeated = paths.join(earliest, "edge").where("near < id")
+    return repeated.select("id", "text_hash", F.col("at").alias("first"), (F.col("to") + (window - 1)).alias("last"))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
