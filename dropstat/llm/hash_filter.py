@@ -18,8 +18,8 @@ MOST_BITS = 28
 
 
 def filter_bits(n: int) -> int:
-    """The size of a filter that lets one in eight or fewer other hashes pass, given ``n`` hashes, up to ``MOST_BITS``."""
-    return max(16, min(MOST_BITS, (8 * n).bit_length()))
+    """The size of a filter that lets one in 16 or fewer other hashes pass, given ``n`` hashes, up to ``MOST_BITS``."""
+    return max(16, min(MOST_BITS, (16 * n).bit_length()))
 
 
 class HashFilter:

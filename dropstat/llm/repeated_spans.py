@@ -47,7 +47,8 @@ class _Graph:
         self.first = np.flatnonzero(begins)
         self.count = np.add.reduceat(inside, self.first, dtype=np.int64) if len(self.first) else self.first
         self.row = row[self.first]
-        self.anchor = self.hash.slices(at[self.first], at[self.first] + anchor)
+        # anchors are the least of many hashes: spread them again over all values, as filters need
+        self.anchor = mix(self.hash.slices(at[self.first], at[self.first] + anchor))
 
     def surroundings(self, row: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
         """A hash of ``count`` nodes from ``first`` on with the word before and the word after. Where a text starts or ends, no other text has the same."""
