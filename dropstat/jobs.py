@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dropstat.config import shared_root
 from dropstat.operators import outcomes
 from dropstat.operators.reshape import flatten_nested, pivot_sequence
-from dropstat.plans import activity, daily_facts, games, pipelines, players, positions, profile_history, profiles, quality, ratings, reports
+from dropstat.plans import activity, daily_facts, daily_reports, games, pipelines, players, positions, profile_history, profiles, quality, ratings, reports
 from dropstat.sources import csv_lines, profiles as profile_source
 from dropstat.sources.store import TableStore, export_csv, read_csv_export
 
@@ -280,6 +280,10 @@ def player_sessions(spark, data_dir):
     return activity.player_sessions(moves_of(spark, data_dir))
 
 
+def peak_players_online(spark, data_dir):
+    return activity.peak_players_online(moves_of(spark, data_dir))
+
+
 def weekly_cohort_retention(spark, data_dir):
     return activity.weekly_cohort_retention(moves_of(spark, data_dir))
 
@@ -435,10 +439,21 @@ def user_game_info_incremental(spark, data_dir):
     return daily_facts.catch_up(history, moves_of(spark, data_dir))
 
 
+def _facts_with_deletes(spark, data_dir):
+    return daily_facts.fact_history(spark, stream_root(spark, "user_game_info_incremental_deletes", f"{data_dir}/move_log.parquet"))
+
+
 def user_game_info_incremental_deletes(spark, data_dir):
     """The same, with the moves removed that were taken back."""
-    history = daily_facts.fact_history(spark, stream_root(spark, "user_game_info_incremental_deletes", f"{data_dir}/move_log.parquet"))
-    return daily_facts.catch_up(history, moves_of(spark, data_dir), table(spark, data_dir, "move_retractions"))
+    return daily_facts.catch_up(_facts_with_deletes(spark, data_dir), moves_of(spark, data_dir), table(spark, data_dir, "move_retractions"))
+
+
+def reports_by_day(spark, data_dir):
+    """The three reports as they stood after every day; days that were published before stay as they are."""
+    history, moves, retractions = _facts_with_deletes(spark, data_dir), moves_of(spark, data_dir), table(spark, data_dir, "move_retractions")
+    daily_facts.catch_up(history, moves, retractions)
+    published = daily_reports.report_days(spark, stream_root(spark, "reports_by_day", f"{data_dir}/move_log.parquet"))
+    return daily_reports.publish(published, history, users_of(spark, data_dir), moves, retractions)
 
 
 def _profile_versions(spark, data_dir):

@@ -73,6 +73,41 @@ def player_sessions(moves: DataFrame, gap_minutes: float = 30) -> DataFrame:
     ).select("player_id", "session_start", "session_end", "moves", "games")
 
 
+def peak_players_online(moves: DataFrame) -> DataFrame:
+    """Per UTC hour with a player online: the most players online at one instant, the first such
+    instant, and how many were online on average.
+
+    A player is online from the first to the last row of a session, both included. Sessions are cut
+    at full hours, and arrivals and departures are summed per microsecond. The running count
+    starts anew every second from what the seconds before it left, so that no task has to order a
+    whole busy hour."""
+    hour_us, second_us = 3_600_000_000, 1_000_000
+    sessions = player_sessions(moves).select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
+    floor = lambda us, unit: us - F.pmod(us, F.lit(unit))
+    hours = F.sequence(floor(F.col("start"), hour_us), floor(F.col("end"), hour_us), F.lit(hour_us))
+    after = F.col("hour") + hour_us
+    parts = sessions.withColumn("hour", F.explode(hours)).select(
+        "hour", F.greatest("start", "hour").alias("start"), F.least("end", after).alias("end"), (F.col("end") + 1 < after).alias("leaves")
+    )
+    average = parts.groupBy("hour").agg((F.sum(F.col("end") - F.col("start")) / F.lit(float(hour_us))).alias("average_players"))
+    steps = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.when(F.col("leaves"), F.col("end") + 1).alias("at"), F.lit(-1).alias("step")),
+    )
+    changes = parts.select("hour", F.inline(steps)).where("at is not null").groupBy("hour", "at").agg(F.sum("step").alias("step"))
+    changes = changes.withColumn("second", floor(F.col("at"), second_us))
+    earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = changes.groupBy("hour", "second").agg(F.sum("step").alias("net"))
+    before = seconds.select("hour", "second", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    online = F.col("before") + F.sum("step").over(Window.partitionBy("hour", "second").orderBy("at"))
+    counts = changes.join(before, ["hour", "second"]).select("hour", "at", online.alias("online"))
+    peak = counts.groupBy("hour").agg(F.max(F.struct("online", (-F.col("at")).alias("at"))).alias("peak"))
+    return peak.join(average, "hour").select(
+        F.timestamp_micros("hour").alias("hour_start"), F.col("peak.online").alias("peak_players"),
+        F.timestamp_micros(-F.col("peak.at")).alias("peak_at"), "average_players",
+    )
+
+
 def weekly_cohort_retention(moves: DataFrame) -> DataFrame:
     """Players grouped by the UTC week of their first row, and how many of them have rows in
     each later week.
@@ -213,3 +248,17 @@ SELECT player_id, min(logged_at) AS session_start, max(logged_at) AS session_end
        count(*) AS moves, count(DISTINCT game_id) AS games
 FROM s GROUP BY player_id, sid
 """
+
+PEAK_PLAYERS_ONLINE_SQL = f"""
+WITH sessions AS ({PLAYER_SESSIONS_SQL}),
+spans AS (SELECT epoch_us(session_start) AS s, epoch_us(session_end) AS e FROM sessions),
+parts AS (SELECT h, greatest(s, h) AS s, least(e, h + 3600000000) AS e
+          FROM (SELECT s, e, unnest(range(s - s % 3600000000, e + 1, 3600000000)) AS h FROM spans)),
+instants AS (SELECT DISTINCT h, s AS t FROM parts),
+online AS (SELECT i.h, i.t, count(*) AS n FROM instants i JOIN parts p ON p.h = i.h AND p.s <= i.t AND i.t <= p.e
+           GROUP BY i.h, i.t),
+peaks AS (SELECT h, t, n FROM online QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, t) = 1)
+SELECT make_timestamp(h) AS hour_start, n AS peak_players, make_timestamp(t) AS peak_at,
+       (SELECT sum(e - s) FROM parts p WHERE p.h = peaks.h) / 3600000000.0 AS average_players
+FROM peaks
+"""

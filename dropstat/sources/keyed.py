@@ -20,6 +20,8 @@ from dropstat.config import new_run_id
 
 #: The columns that say from which day on a row holds, and which update wrote it.
 SINCE, RUN = "since", "run"
+#: In ``states``: the first day on which a row no longer holds, null for the newest ones.
+UNTIL = "until"
 
 
 class KeyedTable:
@@ -56,6 +58,13 @@ class KeyedTable:
         rows = self._read([row[0] for row in self._commits().select(RUN).collect()])
         return self._newest(rows if until is None else rows.where(F.col(SINCE) <= F.lit(until).cast("date")))
 
+    def states(self) -> DataFrame:
+        """All rows that the table ever had, each with the days ``since`` and ``until`` which it held."""
+        rows = self._read([row[0] for row in self._commits().select(RUN).collect()])
+        updates = rows.groupBy(self.key, SINCE).agg(F.max(RUN).alias(RUN))
+        until = F.lead(SINCE).over(Window.partitionBy(self.key).orderBy(SINCE))
+        return rows.join(updates.withColumn(UNTIL, until), [self.key, SINCE, RUN]).drop(RUN)
+
     def rows_of(self, keys: DataFrame, before) -> DataFrame:
         """The rows that ``keys`` (one column) have before a day. Only updates that name one of them are read whole."""
         earlier = self._read([row[0] for row in self._commits().select(RUN).collect()]).where(F.col(SINCE) < F.lit(before))
