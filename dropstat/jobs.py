@@ -142,6 +142,10 @@ def profile_records(spark, data_dir):
     return profile_source.profile_records(pages_of(spark, data_dir))
 
 
+def profile_field_inventory(spark, data_dir):
+    return profile_source.profile_fields(pages_of(spark, data_dir))
+
+
 def users_table(spark, data_dir):
     """Builds the profile dimension, stores it as the ORC table users, reads it back."""
     return pipelines.load_users(store_of(spark), pages_of(spark, data_dir))

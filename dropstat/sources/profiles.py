@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropstat.functions.columns import col_of
+from dropstat.operators.inventory import field_inventory
 
 _S = T.StringType()
 _L = T.LongType()
@@ -164,6 +165,12 @@ def profile_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def profile_fields(pages: DataFrame) -> DataFrame:
+    """Every field that the listing's records hold, declared or not, with its JSON types and counts."""
+    slots = listed_pages(pages).select("shard", "page", F.posexplode(F.expr("cast(parse_json(body) as array<variant>)")).alias("slot", "value"))
+    return field_inventory(slots.select(F.struct("shard", "page", "slot").alias("record"), "value"))
+
+
 def page_audit(pages: DataFrame) -> DataFrame:
     """One row per shard: where its listing ends, how many pages and records it holds, whether
     a page below the end is missing, and how many pages lie above the end or are not arrays.
