@@ -419,6 +419,12 @@ def first_player_win_model(spark, data_dir):
     return fit(moves_of(spark, data_dir), facts_of(spark, data_dir))
 
 
+def first_game_return_model(spark, data_dir):
+    from dropstat.plans.models import first_game_return_model as fit
+
+    return fit(moves_of(spark, data_dir))
+
+
 def player_style_clusters(spark, data_dir):
     from dropstat.plans.models import player_style_clusters as fit
 

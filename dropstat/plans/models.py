@@ -3,6 +3,8 @@
 - ``first_player_win_model``: logistic regression on the opening moves and both players'
   records on earlier days; returns a probability for every game, with a seeded split
   into training and held-out games so the held-out rows measure accuracy honestly.
+- ``first_game_return_model``: how likely a player is to come back within four weeks, from the
+  first game alone.
 - ``player_style_clusters``: k-means over each player's column usage and opening habits.
 - ``next_move_model``: the most likely next column given the two previous columns of a game
   (a second-order Markov model counted with aggregates), scoring every move played and
@@ -91,6 +93,47 @@ def first_player_win_model(moves: DataFrame, facts: DataFrame, train_share: floa
     )
 
 
+def _first_games(moves: DataFrame, within_days: int) -> DataFrame:
+    """Per player: the first game (``start``, ``won``, ``own_moves``) and whether another one starts
+    within ``within_days``. Games are summed up per day first, so a very active player is a few rows."""
+    seats = moves.where("game_id is not null").groupBy("game_id", "player_id").agg(
+        F.min("logged_at").alias("start"), F.coalesce(F.max((F.col("result") == WIN).cast("int")), F.lit(0)).alias("won"), F.count("*").alias("own_moves")
+    )
+    seats = seats.withColumn("start", F.min("start").over(Window.partitionBy("game_id"))).where("player_id is not null")
+    days = seats.groupBy("player_id", utc_day("start").alias("day")).agg(
+        F.count("*").alias("games"), F.min(F.struct("start", "game_id", "won", "own_moves")).alias("first")
+    )
+    by_day = Window.partitionBy("player_id").orderBy("day")
+    soon = F.unix_micros(F.lead("first.start").over(by_day)) <= F.unix_micros("first.start") + within_days * 86_400_000_000
+    first = days.select("player_id", "first.*", F.row_number().over(by_day).alias("place"), ((F.col("games") > 1) | F.coalesce(soon, F.lit(False))).alias("returned"))
+    return first.where("place = 1").drop("place", "game_id")
+
+
+def first_game_return_model(moves: DataFrame, within_days: int = 28) -> DataFrame:
+    """Per player: whether they played again within ``within_days`` of their first game, and the
+    probability of it that their first game suggests.
+
+    ``returned`` is null where the log ends too early to tell. Players whose id divides by 5 are held
+    out. The model sees when the first game took place (players who join late tend to play less), how
+    long it was and whether the player won. With no player, or players of one kind only, to learn from,
+    everyone gets the same smoothed share."""
+    begin, end = (moves.select(f(F.unix_micros("logged_at"))).scalar() for f in (F.min, F.max))
+    at = F.unix_micros("start")
+    day = (at - begin) / F.lit(86_400_000_000.0)
+    rows = _first_games(moves, within_days).select(
+        "player_id", F.col("start").alias("first_game_at"), F.when(at + within_days * 86_400_000_000 <= end, F.col("returned")).alias("returned"),
+        (F.col("player_id") % 5 == 0).alias("held_out"), day.alias("day"), F.log1p(day).alias("log_day"), "won", F.col("own_moves").cast("double").alias("own_moves"),
+    ).checkpoint()
+    known = rows.where("not held_out and returned is not null").withColumn("label", F.col("returned").cast("double"))
+    n, again = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    columns = ["player_id", "first_game_at", "returned", "held_out"]
+    if again in (0, n):
+        return rows.select(*columns, F.lit((again + 1) / (n + 2)).alias("return_probability"))
+    inputs = VectorAssembler(inputCols=["day", "log_day", "won", "own_moves"], outputCol="features")
+    model = LogisticRegression(maxIter=50, regParam=0.001).fit(inputs.transform(known))
+    return model.transform(inputs.transform(rows)).select(*columns, vector_to_array("probability")[1].alias("return_probability"))
+
+
 def player_style_features(moves: DataFrame, facts: DataFrame) -> DataFrame:
     """Per player: share of their moves in each column and of their openings in each column."""
     plays = moves.where(F.col("player_id").isNotNull() & F.col("move_column").between(1, 4))

@@ -1,13 +1,15 @@
 """Models learned from the sf0.01 move log: held-out behaviour and internal consistency."""
 
+import math
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from dropstat import jobs
 from dropstat.operators.outcomes import user_game_info
-from dropstat.plans.models import first_player_win_model
+from dropstat.plans.models import first_game_return_model, first_player_win_model
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 
 
@@ -57,3 +59,33 @@ def test_next_move_probabilities_sum_to_one_per_context(spark, data_dir):
         "prev2", "prev1"
     ).agg(F.sum("p_played").alias("total"))
     assert per_context.where(F.abs(F.col("total") - 1.0) > 1e-9).count() == 0
+
+
+def test_return_model_labels_and_held_out_loss(spark, data_dir):
+    log = [tuple(row) for row in jobs.moves_of(spark, f"{data_dir}/sf0.1").select("game_id", "player_id", "logged_at").collect()]
+    start, played = {}, defaultdict(set)
+    for game, player, at in log:
+        if game is not None:
+            start[game] = min(at, start.get(game, at))
+            played[player].add(game)
+    played.pop(None, None)
+    end, month = max(at for *_, at in log), timedelta(days=28)
+    got = first_game_return_model(jobs.moves_of(spark, f"{data_dir}/sf0.1")).collect()
+    assert sorted(row.player_id for row in got) == sorted(played)
+    for row in got:
+        first, *later = sorted(start[game] for game in played[row.player_id])
+        returned = None if first + month > end else bool(later) and later[0] <= first + month
+        assert (row.first_game_at, row.returned, row.held_out) == (first, returned, row.player_id % 5 == 0)
+    loss = lambda rows, p: -sum(math.log(p(r) if r.returned else 1 - p(r)) for r in rows) / len(rows)
+    known = [row for row in got if row.returned is not None]
+    held, rest = [r for r in known if r.held_out], [r for r in known if not r.held_out]
+    share = sum(r.returned for r in rest) / len(rest)
+    assert loss(held, lambda r: r.return_probability) < 0.98 * loss(held, lambda r: share)
+
+
+def test_return_model_with_little_to_learn_from(spark):
+    at = datetime(2026, 1, 1)  # made-up games
+    rows = [("a", 1, 1, 1, None, at), ("b", 1, 1, 1, None, at), ("a", 5, 2, 1, "win", at), (None, 3, 1, 1, None, at + timedelta(days=28))]
+    got = first_game_return_model(spark.createDataFrame(rows, MOVE_LOG_SCHEMA)).orderBy("player_id").collect()
+    assert [(r.player_id, r.returned, round(r.return_probability, 3)) for r in got] == [(1, True, 0.667), (5, False, 0.667)]
+    assert first_game_return_model(spark.createDataFrame([], MOVE_LOG_SCHEMA)).isEmpty()
