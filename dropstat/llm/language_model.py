@@ -1,20 +1,19 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped by its workers.
+"""An interpolated modified Kneser-Ney n-gram model, counted in Spark and mapped by its workers.
 
-Tasks count word pairs in sorted arrays, which are merged by key range. The merged arrays are
-written to the shared folder as plain files, sorted by hash; a task that scores texts maps these
-files into memory and finds its words in them, so the model needs no room on any heap and grows
+Words are counted first and numbered by their place in the sorted arrays of word hashes. Tasks
+then count n-grams of these numbers, which are merged by ranges of their contexts; each merge hands
+on what the next shorter n-grams need: in how many different places they continue a text. The
+counts are written to the shared folder as sorted hash arrays. A task that scores texts maps these
+files into memory and finds its n-grams there, so the model needs no room on any heap and grows
 with the corpus.
-
-A pair is named by 32 bits of each word's hash, so among many millions of different words a few
-share their pairs. Word counts use all 64 bits.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,193 +22,345 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropstat.config import new_run_id, shared_root
-from dropstat.llm.arrays import Texts, chunks, words
+from dropstat.llm.arrays import Texts, chunks, mix, words
 
-#: Hashes that stand for the start and the end of a text.
-BEGIN, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
+#: The hash that stands for the end of a text.
+END = np.uint64(0x13198A2E03707344)
+#: Word numbers with a meaning of their own; the words of the corpus follow.
+UNKNOWN, BEGIN, FIRST_WORD = 0, 1, 2
 #: Tokens that a task counts before it hands the counts on, and bytes of text scored at a time.
-COUNTED, SCORED_BYTES = 1 << 21, 1 << 20
+COUNTED, SCORED_BYTES = 1 << 21, 1 << 21
+#: log2 of the bytes of text whose n-grams are merged in one go.
+PART_BYTES = 24
 
-_HIGH = np.uint64(32)
-#: What the files hold: word counts, pair counts, pairs that end in a word, and pairs that begin with one.
-WORD, PAIR, ENDING, CONTEXT = range(4)
-_BLOCKS = "kind int, part int, keys binary, counts binary"
+#: Kinds of rows: where a table was written, and n-grams to merge (their length, or 0 for word hashes).
+NOTE, WORD = -1, 0
+_ROWS = "kind int, part int, keys binary, counts binary"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_LARGE = 255
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all texts, the token before each, and each text's first."""
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' tokens, and the index of each text's first."""
     found = words(texts, fold=True)
     rows = found.rows + np.arange(len(found.rows))
     tokens = np.full(rows[-1], END, np.uint64)
     tokens[np.arange(len(found.hash)) + found.row_of_word()] = found.hash
-    before = np.concatenate(([BEGIN], tokens[:-1]))
-    before[rows[:-1]] = BEGIN
-    return tokens, before, rows
+    return tokens, rows
 
 
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return before >> _HIGH << _HIGH | tokens >> _HIGH
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
 
 
-def _cut(kind: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Sorted keys and their counts as one row for each range of keys."""
-    edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
-    full = [i for i in range(1 << bits) if edges[i] < edges[i + 1]]
-    return pa.record_batch({
-        "kind": pa.array([kind] * len(full), pa.int32()), "part": pa.array(full, pa.int32()),
-        "keys": pa.array([keys[edges[i] : edges[i + 1]].tobytes() for i in full], pa.binary()),
-        "counts": pa.array([counts[edges[i] : edges[i + 1]].astype(np.int64).tobytes() for i in full], pa.binary()),
-    })
+def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of what comes before each n-gram's last word, and that of the n-gram."""
+    context = np.full(len(grams), grams.shape[1], np.uint64)
+    for column in grams.T[:-1]:
+        context = mix(context * _STEP + column)
+    return context, mix(context * _STEP + grams[:, -1])
 
 
-def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")])
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table.column("counts")])
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first)
+class HashTable:
+    """Counts by 64-bit hash, as one array of bytes that can be mapped from a file.
 
+    Hashes are sorted. Their first bits choose a bucket of a few entries, of the others 32 are
+    stored (all if ``exact``), so one in some 500 million unknown hashes is taken for a known one.
+    Most counts fit into a byte; larger ones lie in a list. The first count of a row is its largest.
+    """
 
-def _store(folder: str, kind: int, part: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Writes one file of sorted keys followed by their values; returns where, and what it adds to the totals.
+    def __init__(self, data: np.ndarray):
+        n, columns, self._bits, large, width = data[:40].view(np.int64).tolist()
+        at = 40
 
-    Every attempt of a task writes under a name of its own, so a repeated task does no harm.
-    """
-    system, root = fs.FileSystem.from_uri(folder)
-    name = f"{root}/{kind}-{part}-{uuid.uuid4().hex}"
-    system.create_dir(root)
-    with system.open_output_stream(name) as out:
-        out.write(keys.tobytes())
-        out.write(values.astype(np.float64 if kind == CONTEXT else np.uint32).tobytes())
-    sums = [] if kind == CONTEXT else [int((values == n).sum()) for n in (1, 2, 3, 4)] + [int(values.sum())]
-    note = np.array([len(keys), *sums], np.int64).tobytes()
-    return pa.record_batch({"kind": pa.array([-1 - kind], pa.int32()), "part": pa.array([part], pa.int32()), "keys": pa.array([name.encode()], pa.binary()), "counts": pa.array([note], pa.binary())})
+        def take(size: int, kind: str) -> np.ndarray:
+            nonlocal at
+            start, at = at, at + size * np.dtype(kind).itemsize
+            return data[start:at].view(kind)
+
+        self._large_at, self._large = take(large, "i8"), take(large * columns, "i8").reshape(-1, columns)
+        self._rest, self._buckets = take(n, f"u{width}"), take((1 << self._bits) + 1, "u4")
+        self._small = take(n * columns, "u1").reshape(-1, columns)
+
+    @staticmethod
+    def _split(keys: np.ndarray, bits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        rest = keys << np.uint64(bits)
+        return (keys >> np.uint64(64 - bits)).astype(np.int64), rest if width == 8 else (rest >> np.uint64(32)).astype(np.uint32)
+
+    @classmethod
+    def pack(cls, keys: np.ndarray, counts: np.ndarray, exact: bool = False) -> list[bytes]:
+        """The bytes of a table of different keys, in any order, with one row of counts each."""
+        order = np.argsort(keys)
+        counts = counts.reshape(len(keys), -1)[order]
+        bits, width = max(1, len(keys).bit_length() - 3), 8 if exact else 4
+        bucket, rest = cls._split(keys[order], bits, width)
+        large = np.flatnonzero(counts[:, 0] >= _LARGE)
+        head = np.array([len(keys), counts.shape[1], bits, len(large), width], np.int64)
+        buckets = np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype(np.uint32)
+        return [x.tobytes() for x in (head, large, counts[large].astype(np.int64), rest, buckets, np.minimum(counts, _LARGE).astype(np.uint8))]
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands in the order of hashes; -1 for unknown ones."""
+        bucket, rest = self._split(keys, self._bits, self._rest.itemsize)
+        low, end = self._buckets[bucket].astype(np.int64), self._buckets[bucket + 1].astype(np.int64)
+        high, last = end, len(self._rest) - 1
+        while (low < high).any():
+            middle = (low + high) >> 1
+            less = (low < high) & (self._rest[np.minimum(middle, last)] < rest)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        return np.where((low < end) & (self._rest[np.minimum(low, last)] == rest), low, -1)
+
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        """The counts at these places; zeros for -1."""
+        found = np.where(places[:, None] < 0, 0, self._small[places].astype(np.int64))
+        large = np.flatnonzero(found[:, 0] == _LARGE)
+        found[large] = self._large[np.searchsorted(self._large_at, places[large])]
+        return found
 
 
 @dataclass
 class LanguageModel:
     folder: str
-    files: dict[int, list[tuple[int, str, int]]]  # of each kind: part, name and number of keys
-    bits: int
-    totals: dict[int, np.ndarray]  # of each kind: keys, how many have counts 1 to 4, sum of counts
-
-    def discounts(self, kind: int) -> np.ndarray:
-        """What is taken off counts of 0, 1, 2, and 3 or more."""
-        one, two, three, four = np.maximum(self.totals[kind][1:5], 1e-9)
+    order: int
+    bits: int  # each kind of table has up to 2**bits parts
+    files: dict[str, dict[int, tuple[str, int]]] = field(default_factory=dict)  # name and size of each part of a table
+    totals: dict[str, np.ndarray] = field(default_factory=dict)  # of each table: rows, how many have counts 1 to 4, sum
+
+    def add(self, notes: DataFrame) -> None:
+        """Takes in where tables were written."""
+        for row in notes.where(F.col("kind") == NOTE).collect():
+            table, name = row.keys.decode().split(":", 1)
+            sums = np.frombuffer(row.counts, np.int64)
+            self.files.setdefault(table, {})[row.part] = name, int(sums[0])
+            self.totals[table] = self.totals.get(table, 0) + sums
+
+    def total(self, table: str) -> np.ndarray:
+        return self.totals.get(table, np.zeros(6, np.int64))
+
+    def discounts(self, length: int) -> np.ndarray:
+        """What is taken off counts of 0, 1, 2, and 3 or more of n-grams of this length."""
+        seen = self.total(f"grams{length}")[1:5]
+        one, two, three, four = np.maximum(seen, 1e-9)
         y = one / (one + 2 * two)
         found = np.array([0, 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three])
         # a corpus too small to show all four counts gets the usual middle values
-        return np.where((found > 0) & (found < [1, 1, 2, 3]) & (self.totals[kind][1:5].min() > 0), found, [0, 0.5, 1, 1.5])
+        return np.where((found > 0) & (found < [1, 1, 2, 3]) & (seen.min() > 0), found, [0, 0.5, 1, 1.5])
 
     @property
     def tokens(self) -> int:
-        return int(self.totals[WORD][5])
+        return int(self.total("words")[5])
 
     @property
     def vocabulary(self) -> int:
-        return int(self.totals[WORD][0])
+        return int(self.total("words")[0])
 
+    @property
+    def number(self) -> type:
+        """The type that holds a word's number."""
+        return np.uint32 if self.vocabulary + FIRST_WORD < 1 << 32 else np.uint64
 
-def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Counts every text of ``docs``; null texts are empty and have only an end.
-
-    The key space is cut into as many ranges as there are shuffle partitions (or up to twice
-    that), so memory per task stays even as both grow. The files stay in the folder that
-    ``spark.checkpoint.dir`` names until that is cleared.
-    """
-    spark = docs.sparkSession
-    folder = f"{shared_root(spark)}/language-model-{new_run_id()}"
-    bits = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+class Tables:
+    """The tables of a model; each part is mapped into memory when it is first needed."""
 
-        def hand_on() -> Iterator[pa.RecordBatch]:
-            if held:
-                for kind, part in ((WORD, [t for t, _ in held]), (PAIR, [p for _, p in held])):
-                    yield _cut(kind, *np.unique(np.concatenate(part), return_counts=True), bits)
+    def __init__(self, model: LanguageModel):
+        self._model, self._open = model, {}
+        self._system, _ = fs.FileSystem.from_uri(model.folder)
+        sizes = [model.files.get("words", {}).get(part, ("", 0))[1] for part in range(1 << model.bits)]
+        self._first = np.cumsum([FIRST_WORD, *sizes])
+
+    def _part(self, table: str, part: int) -> HashTable | None:
+        if (table, part) not in self._open:
+            name, _ = self._model.files.get(table, {}).get(part, (None, 0))
+            self._open[table, part] = name and HashTable(self._map(name))
+        return self._open[table, part]
+
+    def _map(self, name: str) -> np.ndarray:
+        if isinstance(self._system, fs.LocalFileSystem):
+            return np.memmap(name, np.uint8, "r")
+        # a store that can't be mapped: through a local copy that has no name, so it goes with the task
+        with tempfile.TemporaryFile() as copy, self._system.open_input_stream(name) as source:
+            while block := source.read(1 << 24):
+                copy.write(block)
+            copy.flush()
+            return np.memmap(copy, np.uint8, "r")
+
+    def _each_part(self, table: str, owner: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, HashTable, np.ndarray, np.ndarray]]:
+        """Each part of a table that some keys belong to, with which these are and their places."""
+        part = (owner >> np.uint64(64 - self._model.bits)).astype(np.uint16 if self._model.bits <= 16 else np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange((1 << self._model.bits) + 1))
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            if known := self._part(table, i):
+                rows = order[edges[i] : edges[i + 1]]
+                yield i, known, rows, known.places(mix(keys[rows]))
+
+    def counts(self, table: str, owner: np.ndarray, keys: np.ndarray, columns: int = 1) -> np.ndarray:
+        """The counts of each key, which lies in the part of its owner; zeros for unknown ones."""
+        found = np.zeros((len(keys), columns), np.int64)
+        for _, known, rows, places in self._each_part(table, owner, keys):
+            found[rows] = known.counts(places)
+        return found
+
+    def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word and how often the corpus has it."""
+        numbers, count = np.full(len(tokens), UNKNOWN, self._model.number), np.zeros(len(tokens), np.int64)
+        for part, known, rows, places in self._each_part("words", tokens, tokens):
+            numbers[rows] = np.where(places < 0, UNKNOWN, places + self._first[part])
+            count[rows] = known.counts(places)[:, 0]
+        return numbers, count
+
+    def grams(self, numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each token with those before it; the start of a text is filled up."""
+        before = self._model.order - 1
+        at = np.arange(len(numbers)) + before * np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        padded = np.full(len(numbers) + before * (len(rows) - 1), BEGIN, numbers.dtype)
+        padded[at + before] = numbers
+        return np.lib.stride_tricks.sliding_window_view(padded, before + 1)[at]
+
+
+def _cut(kind: int, owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Keys and their counts as one row for each range of owners."""
+    part = (owner >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange((1 << bits) + 1)).tolist()
+    full = [i for i in range(1 << bits) if edges[i] < edges[i + 1]]
+    slices = lambda x: pa.array([x[order[edges[i] : edges[i + 1]]].tobytes() for i in full], pa.binary())
+    return pa.record_batch({"kind": pa.array([kind] * len(full), pa.int32()), "part": pa.array(full, pa.int32()), "keys": slices(keys), "counts": slices(counts.astype(np.int64))})
 
-        for batch in batches:
-            for _, texts in chunks(batch, text_col):
-                tokens, before, _ = _tokens(texts)
-                held.append((tokens, _pairs(before, tokens)))
-                size += len(tokens)
-                if size >= COUNTED:
-                    yield from hand_on()
-                    held, size = [], 0
-        yield from hand_on()
-
-    def merge(key: tuple, table: pa.Table) -> Iterator[pa.RecordBatch]:
-        kind, part = (x.as_py() for x in key)
-        keys, counts = _merge(table)
-        yield _store(folder, kind, part, keys, counts)
-        if kind == PAIR:
-            context = keys >> _HIGH
-            first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-            shape = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
-            yield _store(folder, CONTEXT, part, context[first] << _HIGH, np.column_stack(shape))
-            yield _cut(ENDING, *np.unique(keys << _HIGH, return_counts=True), bits)
-
-    merged = docs.select(text_col).mapInArrow(count, _BLOCKS).groupBy("kind", "part").applyInArrow(lambda k, t: pa.Table.from_batches(merge(k, t)), _BLOCKS).checkpoint()
-    endings = merged.where(F.col("kind") == ENDING).groupBy("kind", "part").applyInArrow(lambda k, t: pa.Table.from_batches([next(merge(k, t))]), _BLOCKS)
-    files: dict[int, list[tuple[int, str, int]]] = {kind: [] for kind in range(4)}
-    totals = {kind: np.zeros(6, np.int64) for kind in range(4)}
-    for row in merged.where("kind < 0").union(endings).orderBy("part").collect():
-        note = np.frombuffer(row.counts, np.int64)
-        files[-1 - row.kind].append((row.part, row.keys.decode(), int(note[0])))
-        totals[-1 - row.kind][: len(note)] += note
-    return LanguageModel(folder, files, bits, totals)
-
-
-class _Maps:
-    """The files of a model, mapped into memory."""
 
-    def __init__(self, model: LanguageModel):
-        self._bits = model.bits
-        system, _ = fs.FileSystem.from_uri(model.folder)
-        self._parts = {kind: {part: self._map(system, name, n, kind) for part, name, n in files} for kind, files in model.files.items()}
+def _store(folder: str, table: str, part: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Writes one part of a table; returns where, and what it adds to the totals.
 
-    @staticmethod
-    def _map(system: fs.FileSystem, name: str, n: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        if isinstance(system, fs.LocalFileSystem):
-            data = np.memmap(name, np.uint8, "r")
-        else:  # a store that can't be mapped: through a local copy that has no name, so it goes with the task
-            with tempfile.TemporaryFile() as copy, system.open_input_stream(name) as source:
-                while block := source.read(1 << 24):
-                    copy.write(block)
-                copy.flush()
-                data = np.memmap(copy, np.uint8, "r")
-        values = data[8 * n :].view(np.float64 if kind == CONTEXT else np.uint32)
-        return data[: 8 * n].view(np.uint64), values.reshape(n, -1)
-
-    def find(self, kind: int, keys: np.ndarray) -> np.ndarray:
-        """The values of each key; zeros for those that the model doesn't have."""
-        wanted, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), 4 if kind == CONTEXT else 1))
-        edges = np.searchsorted(wanted, np.arange(1 << self._bits, dtype=np.uint64) << np.uint64(64 - self._bits)).tolist() + [len(wanted)]
-        for part, (known, values) in self._parts[kind].items():
-            low, high = edges[part], edges[part + 1]
-            if low < high:
-                at = np.minimum(np.searchsorted(known, wanted[low:high]), len(known) - 1)
-                hit = np.flatnonzero(known[at] == wanted[low:high])
-                found[low + hit] = values[at[hit]]
-        return found[back]
-
-
-def log_probabilities(model: LanguageModel, maps: _Maps, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each token after the one before it."""
-    upper, lower = model.discounts(PAIR), model.discounts(ENDING)
-    off = lambda counts, by: np.maximum(counts - by[np.minimum(counts, 3).astype(int)], 0)
-    kinds, ones, twos, threes, fours, pairs = (float(x) for x in model.totals[ENDING])
-    if not pairs:
-        return np.zeros(len(tokens))
-    spared = lower[1] * ones + lower[2] * twos + lower[3] * (kinds - ones - twos)
-    chance = off(maps.find(ENDING, tokens >> _HIGH << _HIGH)[:, 0], lower) / pairs + spared / pairs / (model.vocabulary + 1)
-    total, one, two, more = maps.find(CONTEXT, before >> _HIGH << _HIGH).T
-    known = total > 0
-    left = (upper[1] * one + upper[2] * two + upper[3] * more)[known] / total[known]
-    chance[known] = off(maps.find(PAIR, _pairs(before[known], tokens[known]))[:, 0], upper) / total[known] + left * chance[known]
+    Every attempt of a task writes under a name of its own, so a repeated task does no harm.
+    """
+    system, root = fs.FileSystem.from_uri(folder)
+    name = f"{root}/{table}-{part}-{uuid.uuid4().hex}"
+    system.create_dir(root)
+    with system.open_output_stream(name) as out:
+        for block in HashTable.pack(mix(keys), counts, exact=table == "words"):
+            out.write(block)
+    first = counts.reshape(len(keys), -1)[:, 0]
+    note = np.array([len(keys), *(int((first == n).sum()) for n in (1, 2, 3, 4)), int(first.sum())], np.int64)
+    return pa.record_batch({"kind": pa.array([NOTE], pa.int32()), "part": pa.array([part], pa.int32()), "keys": pa.array([f"{table}:{name}".encode()], pa.binary()), "counts": pa.array([note.tobytes()], pa.binary())})
+
+
+def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Different n-grams with their summed counts (occurrences if none are given), contexts' hashes and own hashes."""
+    context, own = _hashes(grams)
+    order = np.argsort(own)
+    first = _starts(own[order])
+    sums = np.diff(np.append(first, len(own))) if counts is None else np.add.reduceat(counts[order], first)
+    at = order[first]
+    return grams[at], sums, context[at], own[at]
+
+
+def _merge_words(folder: str) -> Callable[[tuple, pa.Table], pa.Table]:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64)))
+        order = np.argsort(hashes)
+        first = _starts(hashes[order])
+        return pa.Table.from_batches([_store(folder, "words", key[1].as_py(), hashes[order[first]], np.add.reduceat(counts[order], first))])
+
+    return merge
+
+
+def _merge_grams(folder: str, bits: int, number: type) -> Callable[[tuple, pa.Table], pa.Table]:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        length, part = (x.as_py() for x in key)
+        if length == NOTE:
+            return table
+        grams = np.frombuffer(b"".join(table.column("keys").to_pylist()), number).reshape(-1, length)
+        grams, counts, context, own = _distinct(grams, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64))
+        done = [_store(folder, f"grams{length}", part, own, counts)]
+        if length > 1:
+            order = np.argsort(context)
+            first = _starts(context[order])
+            shape = np.column_stack([np.add.reduceat(x[order].astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)])
+            at = order[first]
+            # a context that occurs once is known from the table of shorter n-grams, unless it only fills up a start
+            kept = (shape[:, 0] > 1) | (grams[at, -2] == BEGIN)
+            if kept.any():
+                done.append(_store(folder, f"contexts{length}", part, context[at[kept]], shape[kept]))
+            shorter, continued, before, own = _distinct(grams[:, 1:])
+            done.append(_cut(length - 1, before if length > 2 else own, shorter, continued, bits))
+        return pa.Table.from_batches(done)
+
+    return merge
+
+
+def fit(docs: DataFrame, order: int = 3, text_col: str = "text") -> LanguageModel:
+    """Counts the n-grams of up to ``order`` tokens in ``docs``; null texts are empty and have only an end.
+
+    N-grams are merged in parts, whose number grows with the text, so memory per task stays even.
+    The files stay in the folder that ``spark.checkpoint.dir`` names until that is cleared.
+    """
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col)) + 1)).first()[0] or 0
+    model = LanguageModel(f"{shared_root(spark)}/language-model-{new_run_id()}", order, max(1, (size >> PART_BYTES).bit_length()))
+    folder, bits = model.folder, model.bits
+
+    def counted(see: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]], hand_on: Callable[[np.ndarray], pa.RecordBatch]) -> DataFrame:
+        """Collects what ``see`` makes of the tokens and hands it on in large pieces."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            look, held, size = see(), [], 0
+            for batch in batches:
+                for _, texts in chunks(batch, text_col):
+                    held.append(look(*_tokens(texts)))
+                    size += len(held[-1])
+                    if size >= COUNTED:
+                        yield hand_on(np.concatenate(held))
+                        held, size = [], 0
+            if held:
+                yield hand_on(np.concatenate(held))
+
+        return docs.select(text_col).mapInArrow(run, _ROWS)
+
+    def cut_words(tokens: np.ndarray) -> pa.RecordBatch:
+        found, counts = np.unique(tokens, return_counts=True)
+        return _cut(WORD, found, found, counts, bits)
+
+    model.add(counted(lambda: lambda tokens, rows: tokens, cut_words).groupBy("kind", "part").applyInArrow(_merge_words(folder), _ROWS))
+    shared = spark.sparkContext.broadcast(model)
+
+    def see_grams() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        tables = Tables(shared.value)
+        return lambda tokens, rows: tables.grams(tables.words(tokens)[0], rows)
+
+    def cut_grams(grams: np.ndarray) -> pa.RecordBatch:
+        grams, counts, context, own = _distinct(grams)
+        return _cut(order, context if order > 1 else own, grams, counts, bits)
+
+    merged = counted(see_grams, cut_grams)
+    for _ in range(order):
+        merged = merged.groupBy("kind", "part").applyInArrow(_merge_grams(folder, bits, model.number), _ROWS)
+    model.add(merged)
+    return model
+
+
+def log_probabilities(model: LanguageModel, tables: Tables, grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each n-gram's last token after the others; ``rows`` holds each text's first."""
+    if not model.tokens:
+        return np.zeros(len(grams))
+    chance, seen = np.full(len(grams), 1 / (model.vocabulary + 1)), None
+    for length in range(1, model.order + 1):
+        context, own = _hashes(grams[:, model.order - length :])
+        count = tables.counts(f"grams{length}", context if length > 1 else own, own)[:, 0]
+        if length == 1:
+            kinds, one, two, _, _, total = model.total("grams1")
+            shape = np.broadcast_to([total, one, two, kinds - one - two], (len(grams), 4))
+        else:
+            shape = tables.counts(f"contexts{length}", context, context, 4)
+            once = np.concatenate(([False], seen[:-1] > 0)) & (shape[:, 0] == 0)
+            once[rows[:-1]] = False
+            shape[once] = 1, 1, 0, 0
+        off, known = model.discounts(length), shape[:, 0] > 0
+        count_known, total_known = count[known], shape[known, 0]
+        left = shape[known, 1:] @ off[1:]
+        chance[known] = (count_known - off[np.minimum(count_known, 3)] + left * chance[known]) / total_known
+        seen = count
     return np.log10(chance)
 
 
@@ -224,16 +375,16 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, maps = shared.value, None
+        model = shared.value
+        tables = Tables(model)
         for batch in batches:
-            maps = maps or _Maps(model)
-            for rows, texts in chunks(batch, text_col, SCORED_BYTES):
-                tokens, before, first = _tokens(texts)
-                row = np.repeat(np.arange(len(rows)), np.diff(first))
-                count = maps.find(WORD, tokens)[:, 0]
+            for part, texts in chunks(batch, text_col, SCORED_BYTES):
+                tokens, rows = _tokens(texts)
+                row = np.repeat(np.arange(len(part)), np.diff(rows))
+                numbers, count = tables.words(tokens)
                 base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
-                sums = [np.bincount(row, x, len(rows)) for x in (count > 0, base, log_probabilities(model, maps, before, tokens))]
-                yield pa.record_batch({id_col: rows.column(id_col), "n_tokens": np.diff(first), "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
+                sums = [np.bincount(row, x, len(part)) for x in (count > 0, base, log_probabilities(model, tables, tables.grams(numbers, rows), rows))]
+                yield pa.record_batch({id_col: part.column(id_col), "n_tokens": np.diff(rows), "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, n_known long, base_score double, score double")

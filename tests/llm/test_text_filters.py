@@ -70,41 +70,67 @@ def test_quality_without_ratings_keeps_all(table):
         assert quality.grade(docs, quality.fit(docs, ratings), carry=True).count() == len(ODD)
 
 
-def test_language_model_counts_and_sums_to_one(table):
-    texts = [*ODD, "a b a b c", "A b d", "a b d", "b a c a b e a"]
-    docs = table(texts)
-    model = language_model.fit(docs)
-    count = Counter(w for t in texts for w in [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None])
+def _words(text: str | None) -> list[str | None]:
+    """The folded words of a text and its end."""
+    return [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+
+
+class KneserNey:
+    """The model by its definition, over dictionaries of plain n-grams."""
+
+    def __init__(self, texts: list[str | None], order: int):
+        self.order, self.words = order, {w for t in texts for w in _words(t)}
+        self.counts = {order: Counter(gram for t in texts for gram in self.grams(_words(t)))}
+        for length in range(order - 1, 0, -1):
+            self.counts[length] = Counter(gram[1:] for gram in self.counts[length + 1])
+
+    def grams(self, own: list[str | None]) -> list[tuple]:
+        padded = ["<start>"] * (self.order - 1) + own
+        return [tuple(padded[i : i + self.order]) for i in range(len(own))]
+
+    def discount(self, length: int, count: int) -> float:
+        one, two, three, four = (sum(c == n for c in self.counts[length].values()) for n in (1, 2, 3, 4))
+        if not (one and two and three and four):
+            return min(count, 3) / 2
+        y = one / (one + 2 * two)
+        off = [0, 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three]
+        usual = [0, 0.5, 1, 1.5]
+        return off[min(count, 3)] if 0 < off[min(count, 3)] < min(count, 3) else usual[min(count, 3)]
+
+    def chance(self, gram: tuple) -> float:
+        if not gram:
+            return 1 / (len(self.words) + 1)
+        after = {g: c for g, c in self.counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return self.chance(gram[1:])
+        own, total = after.get(gram, 0), sum(after.values())
+        left = sum(self.discount(len(gram), c) for c in after.values())
+        return (own - (own and self.discount(len(gram), own)) + left * self.chance(gram[1:])) / total
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_its_definition(table, order):
+    pick = random.Random(order)
+    texts = [*ODD, "A b a b C", "b a c a b e a", "a b d", *(" ".join(pick.choices("abcdefgh", range(1, 9), k=pick.randint(1, 30))) for _ in range(40))]
+    texts += ["f g h h " * 100] * 3  # counts too large for one byte
+    plain, count = KneserNey(texts, order), Counter(w for t in texts for w in _words(t))
+    model = language_model.fit(table(texts), order)
     assert (model.tokens, model.vocabulary) == (sum(count.values()), len(count))
-    for row in language_model.score(docs, model).collect():
-        own = [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or "")), None]
-        base = sum(math.log10((count[w] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))) for w in own)
-        assert row.n_tokens == row.n_known == len(own) and row.base_score == pytest.approx(base)
-    # after any word, the chances of all known words, the end and one unknown word add up to 1
-    every = " ".join([*(w for w in count if w), "unseen"])
-    for before in ("a", "b", "unseen"):
-        pairs = [f"{before} {w}" for w in every.split()] + [before]
-        scores = {r.doc_id: r.score for r in language_model.score(table([*pairs, ""]), model).collect()}
-        end = {w: s for w, s in ((w, _end(model, table, w)) for w in {*every.split()})}
-        start = scores[len(pairs) - 1] - end[before]
-        chance = sum(10 ** (scores[i] - start - end[w]) for i, w in enumerate(every.split())) + 10 ** end[before]
-        assert chance == pytest.approx(1, abs=1e-6)
-
-
-_ends: dict = {}
-
-
-def _end(model, table, word: str) -> float:
-    """log10 of the chance that a text ends after ``word``: what one more of it adds, less its own part."""
-    if not _ends:
-        maps = language_model._Maps(model)
-        _ends["maps"] = maps
-    from dropstat.llm.arrays import chunks
-    import pyarrow as pa
-
-    _, texts = next(chunks(pa.record_batch({"text": [word]})))
-    tokens, before, _ = language_model._tokens(texts)
-    return float(language_model.log_probabilities(model, _ends["maps"], before, tokens)[-1])
+    asked = [*texts, "a new word", "new a b", "h h h new"]
+    for row in language_model.score(table(asked), model).collect():
+        own = _words(asked[row.doc_id])
+        assert (row.n_tokens, row.n_known) == (len(own), sum(w in count for w in own))
+        assert row.base_score == pytest.approx(sum(math.log10((count[w] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))) for w in own))
+        assert row.score == pytest.approx(sum(math.log10(plain.chance(gram)) for gram in plain.grams(own)))
+    for before in (["a"], ["h", "h"], ["new"]):  # all known words and one unknown word together are certain
+        assert sum(plain.chance(plain.grams([*before, w])[-1]) for w in [*count, "unseen"]) == pytest.approx(1)
+
+
+def test_language_model_of_no_texts(table):
+    for docs in (table(["a"]).limit(0), table(["a"]).where("doc_id > 5")):
+        model = language_model.fit(docs)
+        assert [r.score for r in language_model.score(table(ODD), model).collect()] == [0] * len(ODD)
+        assert not language_model.score(docs, model).collect()
 
 
 def test_language_model_beats_single_words_on_held_out_texts(spark, data_dir):
