@@ -220,13 +220,25 @@ class Tables:
         return np.lib.stride_tricks.sliding_window_view(padded, before + 1)[at]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all rows, then their second bytes, and so on: like bytes lie together and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(blocks: pa.ChunkedArray, kind: type, columns: int = 1) -> np.ndarray:
+    """The values of several blocks of byte planes, one after another."""
+    width = columns * np.dtype(kind).itemsize
+    rows = np.concatenate([np.frombuffer(x, np.uint8).reshape(width, -1).T for x in blocks.to_pylist()])
+    return np.ascontiguousarray(rows).view(kind)
+
+
 def _cut(kind: int, owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Keys and their counts as one row for each range of owners."""
+    """Keys and their counts as one row for each range of owners, sorted by the first column of the keys."""
     part = (owner >> np.uint64(64 - bits)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((keys.reshape(len(keys), -1)[:, 0], part))
     edges = np.searchsorted(part[order], np.arange((1 << bits) + 1)).tolist()
     full = [i for i in range(1 << bits) if edges[i] < edges[i + 1]]
-    slices = lambda x: pa.array([x[order[edges[i] : edges[i + 1]]].tobytes() for i in full], pa.binary())
+    slices = lambda x: pa.array([_planes(x[order[edges[i] : edges[i + 1]]]) for i in full], pa.binary())
     return pa.record_batch({"kind": pa.array([kind] * len(full), pa.int32()), "part": pa.array(full, pa.int32()), "keys": slices(keys), "counts": slices(counts.astype(np.int64))})
 
 
@@ -258,7 +270,7 @@ def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
 
 def _merge_words(folder: str) -> Callable[[tuple, pa.Table], pa.Table]:
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64)))
+        hashes, counts = _from_planes(table.column("keys"), np.uint64)[:, 0], _from_planes(table.column("counts"), np.int64)[:, 0]
         order = np.argsort(hashes)
         first = _starts(hashes[order])
         return pa.Table.from_batches([_store(folder, "words", key[1].as_py(), hashes[order[first]], np.add.reduceat(counts[order], first))])
@@ -271,8 +283,7 @@ def _merge_grams(folder: str, bits: int, number: type) -> Callable[[tuple, pa.Ta
         length, part = (x.as_py() for x in key)
         if length == NOTE:
             return table
-        grams = np.frombuffer(b"".join(table.column("keys").to_pylist()), number).reshape(-1, length)
-        grams, counts, context, own = _distinct(grams, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64))
+        grams, counts, context, own = _distinct(_from_planes(table.column("keys"), number, length), _from_planes(table.column("counts"), np.int64)[:, 0])
         done = [_store(folder, f"grams{length}", part, own, counts)]
         if length > 1:
             order = np.argsort(context)
