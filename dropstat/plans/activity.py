@@ -35,12 +35,15 @@ def daily_active_players(moves: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_players(moves: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: HyperLogLog++ estimates of distinct players and games, with a fixed
-    sketch size per day (relative standard deviation ``rsd``), and the exact row count."""
+def approx_daily_active_players(moves: DataFrame, precision: int = 14) -> DataFrame:
+    """Per UTC day: estimates of distinct players and games, and the exact row count.
+
+    The sketches of a day take ``2**precision`` bytes at most. They list their values while these
+    are few, so small days are practically exact; the standard error of large ones is 0.8 % by default."""
+    distinct = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).cast("double")
     return moves.groupBy(utc_day("logged_at").alias("day")).agg(
-        F.approx_count_distinct("player_id", rsd).cast("double").alias("players_estimate"),
-        F.approx_count_distinct("game_id", rsd).cast("double").alias("games_estimate"),
+        distinct("player_id").alias("players_estimate"),
+        distinct("game_id").alias("games_estimate"),
         F.count(F.lit(1)).alias("moves"),
     )
 
