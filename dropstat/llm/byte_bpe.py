@@ -2,12 +2,14 @@
 
 Texts are split into pieces. The distinct new pieces of a chunk are laid out as padded matrices
 of bytes, one for each range of lengths, and every row of a matrix merges its leftmost pair of
-least rank in each round until no pair is left to merge.
+least rank in each round until no pair is left to merge. Very long pieces, such as encoded files,
+are merged one by one in the same order.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -25,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED = 400_000
 #: Cells of a matrix that is merged at a time.
 MATRIX_CELLS = 1 << 18
+#: Bytes above which a piece is merged on its own, as the rounds of a matrix take time by the square of its width.
+LONG_PIECE = 2048
 
 _NONE = np.int32(np.iinfo(np.int32).max)
 _SLOT_BITS = 20
@@ -176,6 +180,34 @@ class Tokenizer:
                 ok = np.flatnonzero((to >= 0) & (to < width - 2))
                 ranks[ok, to[ok]] = self._merges(ids[ok, to[ok]], ids[ok, to[ok] + 1])
 
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Merges one long piece by the same rule; a heap finds its leftmost pair of least rank, so time grows with the length alone."""
+        n, none = len(ids), int(_NONE)
+        ranks = [*self._merges(ids[:-1], ids[1:]).tolist(), none]
+        ids, before, after = ids.tolist(), list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [rank << 40 | at for at, rank in enumerate(ranks) if rank != none]
+        heapq.heapify(heap)
+        known: dict[tuple[int, int], int] = {}
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), 1 << 40)
+            if ranks[at] != rank:  # this pair is gone
+                continue
+            gone = after[at]
+            ids[at], ids[gone], ranks[at], ranks[gone] = rank, -1, none, none
+            after[at] = after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):  # the pairs on either side of the merged token are new
+                if left >= 0 and after[left] < n:
+                    pair = ids[left], ids[after[left]]
+                    if pair not in known:
+                        known[pair] = int(self._merges(*np.array(pair, np.int32).reshape(2, 1))[0])
+                    ranks[left] = known[pair]
+                    if ranks[left] != none:
+                        heapq.heappush(heap, ranks[left] << 40 | left)
+        merged = np.array(ids, np.int32)
+        return merged[merged >= 0]
+
     def _encode_pieces(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the pieces end to end, and how many each has."""
         known, tokens = self._hashes
@@ -186,6 +218,12 @@ class Tokenizer:
         width = np.where(length <= 32, -(-length // 4) * 4, 1 << np.ceil(np.log2(np.maximum(length, 1))).astype(np.int64))
         for wide in np.unique(width[~whole]):
             members = np.flatnonzero(~whole & (width == wide))
+            if wide > LONG_PIECE:
+                for i in members.tolist():
+                    flat.append(self._merge_long(self._single[data[start[i] : end[i]]]))
+                    order.append(np.array([i]))
+                    sizes.append(np.array([len(flat[-1])]))
+                continue
             step = max(1, MATRIX_CELLS // int(wide))
             for part in (members[i : i + step] for i in range(0, len(members), step)):
                 column = np.arange(length[part].max())

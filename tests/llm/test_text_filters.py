@@ -54,6 +54,18 @@ def test_tokens_match_tiktoken_and_decode_to_the_text(table, reference):
     assert byte_bpe.encode(table(["a"]), own, keep=["doc_id", "tokens", "lang"]).columns == ["doc_id", "lang", "tokens"]
 
 
+def test_tokens_of_very_long_pieces(table, reference):
+    pick = random.Random(8)
+    texts = ["a" * 5000, "ab" * 4000 + " end", *("".join(pick.choices(letters, k=n)) for letters, n in (("etaoinshr", 9000), ("aàé漢字", 3000), ("=-_/", 4000)))]
+    own = jobs.tokenizer()
+    for row in byte_bpe.encode(table(texts), own).collect():
+        assert row.tokens == reference.encode_ordinary(texts[row.doc_id])
+    # a megabyte without a break takes seconds
+    long = "".join(pick.choices("etaoinshr", k=1_000_000))
+    found = byte_bpe.decode(byte_bpe.encode(table([long]), own), own).first()
+    assert bytes(found.decoded).decode() == long and len(found.tokens) < 500_000
+
+
 def test_quality_grades_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
