@@ -47,11 +47,9 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    return reader.parquet(path)
+    # A streamed path must be a folder or a pattern. This pattern matches the one name, be it a file or a folder of files.
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.parquet(os.path.join(folder, f"{{{name}}}"))
 
 
 def _day(df: DataFrame) -> Column:

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from dropstat import jobs
 from dropstat.operators.outcomes import player_results
-from dropstat.plans.activity import hourly_move_volume
+from dropstat.plans.activity import daily_active_players, hourly_move_volume
+from dropstat.plans.games import game_summary
 from dropstat.plans.profiles import users_table
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 from dropstat.streaming import jobs as streams
@@ -146,3 +148,16 @@ def test_csv_landing_stream_reads_each_file_once_and_quarantines(spark, scratch)
     everything = everything.distinct()
     assert sorted_rows(view.result()) == expected
     assert sorted_rows(view.result(output="quarantine")) == sorted_rows(quarantined_lines(everything))
+
+
+def folder_of_moves(spark, scratch):
+    """The move log as a folder of several files."""
+    folder = os.path.join(scratch, "move_log.parquet")
+    for day in range(2):
+        land(spark, folder, day)
+    return spark.read.schema(MOVE_LOG_SCHEMA).parquet(folder)
+
+
+def test_completed_games_of_a_folder(spark, scratch):
+    expected = game_summary(folder_of_moves(spark, scratch)).select("game_id", "started_at", "moves")
+    assert sorted_rows(jobs.completed_games_stream(spark, scratch).select("game_id", "started_at", "moves")) == sorted_rows(expected)
