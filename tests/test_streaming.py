@@ -161,3 +161,8 @@ def folder_of_moves(spark, scratch):
 def test_completed_games_of_a_folder(spark, scratch):
     expected = game_summary(folder_of_moves(spark, scratch)).select("game_id", "started_at", "moves")
     assert sorted_rows(jobs.completed_games_stream(spark, scratch).select("game_id", "started_at", "moves")) == sorted_rows(expected)
+
+
+def test_daily_active_players_of_a_folder(spark, scratch):
+    expected = daily_active_players(folder_of_moves(spark, scratch))
+    assert sorted_rows(jobs.move_stream_daily_active(spark, scratch).select(expected.columns)) == sorted_rows(expected)
