@@ -166,3 +166,8 @@ def test_completed_games_of_a_folder(spark, scratch):
 def test_daily_active_players_of_a_folder(spark, scratch):
     expected = daily_active_players(folder_of_moves(spark, scratch))
     assert sorted_rows(jobs.move_stream_daily_active(spark, scratch).select(expected.columns)) == sorted_rows(expected)
+
+
+def test_hourly_move_volume_of_a_folder(spark, scratch):
+    expected = hourly_move_volume(folder_of_moves(spark, scratch))
+    assert sorted_rows(jobs.move_stream_hourly_volume(spark, scratch).select(expected.columns)) == sorted_rows(expected)
