@@ -171,3 +171,9 @@ def test_daily_active_players_of_a_folder(spark, scratch):
 def test_hourly_move_volume_of_a_folder(spark, scratch):
     expected = hourly_move_volume(folder_of_moves(spark, scratch))
     assert sorted_rows(jobs.move_stream_hourly_volume(spark, scratch).select(expected.columns)) == sorted_rows(expected)
+
+
+def test_player_results_and_distinct_moves_of_a_folder(spark, scratch):
+    moves = folder_of_moves(spark, scratch)
+    assert sorted_rows(jobs.move_stream_player_results(spark, scratch)) == sorted_rows(player_results(moves))
+    assert sorted_rows(jobs.move_stream_dedup(spark, scratch)) == sorted_rows(moves.distinct())
