@@ -177,3 +177,10 @@ def test_player_results_and_distinct_moves_of_a_folder(spark, scratch):
     moves = folder_of_moves(spark, scratch)
     assert sorted_rows(jobs.move_stream_player_results(spark, scratch)) == sorted_rows(player_results(moves))
     assert sorted_rows(jobs.move_stream_dedup(spark, scratch)) == sorted_rows(moves.distinct())
+
+
+def test_profiles_of_a_folder(spark, scratch):
+    rows = [profile_page(0, 0, [1, 2]), profile_page(0, 1, "[]")]
+    pages = spark.createDataFrame(rows, streams.PAGES_SCHEMA)
+    pages.repartition(2).write.parquet(os.path.join(scratch, "profile_pages.parquet"))
+    assert sorted_rows(jobs.profile_pages_stream(spark, scratch)) == sorted_rows(users_table(pages).select(*PROFILE_COLUMNS))
