@@ -34,28 +34,33 @@ def rated_games(moves: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def ratings_after(day, games: DataFrame, rating: DataFrame) -> DataFrame:
+    """All players after ``day``, from their ``rating`` before it and the rated ``games``."""
+    # Merged, as a broadcast would send all ratings through the driver, twice a day.
+    met = games.where(F.col("day") == F.lit(day)).join(rating.toDF("opponent", "other").hint("merge"), "opponent", "left").join(
+        rating.withColumnRenamed("rating", "own").hint("merge"), "player_id", "left"
+    )
+    own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("own", "other"))
+    expected = 1 / (1 + F.pow(F.lit(10.0), (other - own) / SCALE))
+    gains = met.groupBy("player_id").agg(F.sum("games").alias("played"), F.sum(F.col("points") - F.col("games") * expected).alias("gain"))
+    stake = F.least(F.lit(float(GAME_STAKE)), DAY_STAKE / F.col("played"))
+    return rating.join(gains, "player_id", "full").select(
+        "player_id", F.lit(day).alias("day"), F.coalesce("played", F.lit(0)).alias("rated_games"),
+        (F.coalesce("rating", F.lit(START_RATING)) + F.coalesce(stake * F.col("gain"), F.lit(0.0))).alias("rating"),
+    )
+
+
 def rating_periods(moves: DataFrame, facts: DataFrame) -> DataFrame:
     """``rated_games`` and ``rating`` of every player after each day on which they had a rated game."""
     spark = moves.sparkSession
     root = f"{shared_root(spark)}/dropstat/ratings/{new_run_id()}"
-    rated_games(moves, facts).repartition("day").sortWithinPartitions("day").write.parquet(f"{root}/games")
+    rated_games(moves, facts).repartitionByRange("day", "player_id").sortWithinPartitions("day").write.parquet(f"{root}/games")
     games = spark.read.parquet(f"{root}/games")
     schema = "player_id int, day date, rated_games bigint, rating double"
     ratings = spark.createDataFrame([], schema)
     days = [row.day for row in games.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        rating = ratings.select("player_id", "rating")
-        met = games.where(F.col("day") == F.lit(day)).join(rating.withColumnRenamed("rating", "own"), "player_id", "left").join(
-            rating.toDF("opponent", "other"), "opponent", "left"
-        )
-        own, other = (F.coalesce(name, F.lit(START_RATING)) for name in ("own", "other"))
-        expected = 1 / (1 + F.pow(F.lit(10.0), (other - own) / SCALE))
-        gains = met.groupBy("player_id").agg(F.sum("games").alias("played"), F.sum(F.col("points") - F.col("games") * expected).alias("gain"))
-        stake = F.least(F.lit(float(GAME_STAKE)), DAY_STAKE / F.col("played"))
-        after = rating.join(gains, "player_id", "full").select(
-            "player_id", F.lit(day).alias("day"), F.coalesce("played", F.lit(0)).alias("rated_games"),
-            (F.coalesce("rating", F.lit(START_RATING)) + F.coalesce(stake * F.col("gain"), F.lit(0.0))).alias("rating"),
-        )
+        after = ratings_after(day, games, ratings.select("player_id", "rating"))
         after.write.parquet(f"{root}/days/{day}")
         ratings = spark.read.schema(schema).parquet(f"{root}/days/{day}")
     if not days:

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from helpers import assert_same_rows, spark_rows
 
 from dropstat.operators.outcomes import user_game_info
 from dropstat.plans.positions import position_book
-from dropstat.plans.ratings import rating_periods
+from dropstat.plans.ratings import rating_periods, ratings_after
 from dropstat.sources.moves import MOVE_LOG_SCHEMA
 
 T0 = datetime(2026, 5, 1, 23, 30)
@@ -83,3 +83,12 @@ def test_rating_periods(spark, moves, monkeypatch):
     assert len(days) > 2 and max(row[2] for row in expected) > 6
     assert_same_rows(spark_rows(rating_periods(log, facts)), expected)
     assert rating_periods(log.limit(0), facts.limit(0)).isEmpty()
+
+
+def test_ratings_are_not_broadcast(spark, capsys):
+    games = spark.range(2).selectExpr("date'2026-01-01' day", "int(id) player_id", "int(1 - id) opponent", "1L games", "double(id) points")
+    rating = spark.range(2).selectExpr("int(id) player_id", "1500D rating")
+    after = ratings_after(date(2026, 1, 1), games, rating)
+    after.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(row.rating for row in after.collect()) == [1484.0, 1516.0]
