@@ -72,8 +72,10 @@ def apply_days(table: KeyedTable, first: date, last: date, moves: DataFrame, ret
     table.update(seats.select("game_id.game_id", *FACT_COLUMNS[1:], "moves", f"game_id.{SINCE}"), last)
 
 
-def catch_up(table: KeyedTable, moves: DataFrame, retractions: DataFrame | None = None, days: int = 31) -> DataFrame:
-    """Takes in all days after the table's last one, at most ``days`` at a time, and returns the fact table."""
+def catch_up(table: KeyedTable, moves: DataFrame, retractions: DataFrame | None = None, days: int | None = None) -> DataFrame:
+    """Takes in all days after the table's last one and returns the fact table.
+
+    They are taken in together, so that the log is read once however long it is, or at most ``days`` at a time."""
     times = moves.select("logged_at")
     if retractions is not None:
         times = times.union(retractions.select("retracted_at"))
@@ -82,7 +84,7 @@ def catch_up(table: KeyedTable, moves: DataFrame, retractions: DataFrame | None
     if done is not None:
         first = done + timedelta(1)
     while first is not None and first <= end:
-        last = min(end, first + timedelta(days - 1))
+        last = end if days is None else min(end, first + timedelta(days - 1))
         apply_days(table, first, last, moves, retractions)
         first = last + timedelta(1)
     return facts(table)

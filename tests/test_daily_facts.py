@@ -71,3 +71,11 @@ def test_only_games_of_the_batch_are_written(spark, scratch):
 def test_nothing_arrived(spark, scratch):
     table = fact_history(spark, f"{scratch}/facts")
     assert catch_up(table, spark.createDataFrame([], MOVE_LOG_SCHEMA)).isEmpty()
+
+
+def test_days_that_wait_are_taken_in_together(spark, scratch):
+    at = datetime(2026, 3, 1)
+    table = fact_history(spark, scratch)
+    moves = [(f"game {day}", 1, 1, 1, None, at + timedelta(days=day)) for day in (0, 40, 90)]
+    assert catch_up(table, spark.createDataFrame(moves, MOVE_LOG_SCHEMA)).count() == 3
+    assert spark.read.parquet(f"{scratch}/commits").count() == 1
