@@ -69,7 +69,8 @@ def pagerank(
     n = ids.count()
     if n == 0:
         return ids.withColumn("score", F.lit(0.0))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    edges = _cut(edges)
+    out_weight = _cut(edges.groupBy("src").agg(F.sum("weight").alias("out_w")))  # read again in every round
     links = _cut(
         edges.join(out_weight, "src").select(
             "src", "dst", (F.col("weight") / F.col("out_w")).alias("share")

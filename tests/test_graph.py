@@ -1,8 +1,10 @@
 """Graph jobs against brute-force versions on small graphs built by the test."""
 
 import random
+import uuid
 
 import numpy as np
+import pytest
 
 from dropstat.operators.graph import connected_components, pagerank
 
@@ -65,3 +67,14 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for i in range(n):
         assert abs(got[i] - want[i]) < 1e-8
+
+
+def test_pagerank_computes_its_edges_once(spark, tmp_path):
+    def traced(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    ring = spark.range(0, 4, 1, 1).selectExpr("id src", "(id * id + 1) % 4 dst", "1D weight")
+    scores = pagerank(spark.range(4), ring.mapInPandas(traced, ring.schema))
+    assert sum(row.score for row in scores.collect()) == pytest.approx(1)
+    assert len(list(tmp_path.iterdir())) <= 2  # Spark may compute what it checkpoints twice
