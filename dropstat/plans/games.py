@@ -21,27 +21,33 @@ def _games(moves: DataFrame) -> DataFrame:
 
 def game_summary(moves: DataFrame) -> DataFrame:
     """One row per game: players, distinct moves, rows, first and last log time, the single
-    winner (NULL when none or several) and whether it is a draw."""
-    result = F.col("result")
+    winner (NULL when none or several) and whether it is a draw.
+
+    Move numbers from 0 to 63 are counted as the bits of one number, others as distinct values: a task
+    then holds a few rows per game, not one for every move."""
+    result, number = F.col("result"), F.col("move_number")
+    small = number.between(0, 63)
+    winner = F.when(result == WIN, F.col("player_id"))
     per_game = _games(moves).groupBy("game_id").agg(
         F.count_distinct("player_id").alias("players"),
-        F.count_distinct("move_number").alias("moves"),
+        F.bit_or(F.when(small, F.expr("shiftleft(1L, move_number)"))).alias("small_moves"),
+        F.count_distinct(F.when(~small, number)).alias("other_moves"),
         F.count(F.lit(1)).alias("rows"),
         F.min("logged_at").alias("started_at"),
         F.max("logged_at").alias("last_logged_at"),
-        F.count_distinct(F.when(result == WIN, F.col("player_id"))).alias("winners"),
-        F.min(F.when(result == WIN, F.col("player_id"))).alias("some_winner"),
+        F.min(winner).alias("first_winner"),
+        F.max(winner).alias("last_winner"),
         F.max((result == WIN).cast("int")).alias("has_win"),
         F.max((result == DRAW).cast("int")).alias("has_draw"),
     )
     return per_game.select(
         "game_id",
         "players",
-        "moves",
+        (F.coalesce(F.bit_count("small_moves"), F.lit(0)) + F.col("other_moves")).alias("moves"),
         "rows",
         "started_at",
         "last_logged_at",
-        F.when(F.col("winners") == 1, F.col("some_winner")).alias("winner_id"),
+        F.when(F.col("first_winner") == F.col("last_winner"), F.col("first_winner")).alias("winner_id"),
         ((F.coalesce(F.col("has_win"), F.lit(0)) == 0)
          & (F.coalesce(F.col("has_draw"), F.lit(0)) == 1)).alias("is_draw"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dropstat import jobs
 from dropstat.operators.outcomes import user_game_info
+from dropstat.plans.games import game_summary
 from dropstat.plans.reports import games_by_nationality, opening_outcomes
 from dropstat.sources.store import TableStore
 
@@ -52,3 +53,15 @@ def test_player_keyed_join_sees_one_row_per_player(spark, data_dir):
     assert "count(1)" in text[join_at:] or "partial_count" in text
     facts = jobs.facts_of(spark, f"{data_dir}/sf0.001")
     assert facts.groupBy("player_id").count().where(F.col("count") > 1).count() > 0
+
+
+def test_game_summary_keeps_no_row_for_every_move(spark):
+    """Distinct values travel as rows of their own; moves 0 to 63 add none. The game is made up."""
+    numbers = [0, 1, 1, 2, 63, 64, 64, -1, None]
+    rows = [("g", 1, number, 1, "win" if number == 2 else None) for number in numbers]
+    moves = spark.createDataFrame(rows, "game_id string, player_id int, move_number int, move_column int, result string")
+    summary = game_summary(moves.withColumn("logged_at", F.lit("2026-01-01").cast("timestamp")))
+    found = summary.first()
+    assert (found.moves, found.winner_id, found.rows) == (6, 1, 9)
+    keys = [line for line in plan_text(summary).splitlines() if line.startswith("Keys")]
+    assert not any("move_number#" in key for key in keys)
