@@ -26,46 +26,50 @@ from dropstat.operators.outcomes import move_column_names
 from dropstat.plans.activity import utc_day
 
 
-def _earlier_record(moves: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per (game, player): games and share of wins of the player on earlier UTC days. Sums are
-    kept per player and day, so a player with very many games is no single large group."""
+def _dated_seats(moves: DataFrame, facts: DataFrame) -> DataFrame:
+    """What the win model needs of each fact, with the UTC day on which the game began."""
     days = moves.groupBy("game_id").agg(utc_day(F.min("logged_at")).alias("day"))
-    mine = facts.join(days, "game_id").select(
-        "game_id", "player_id", "day", F.coalesce(F.col("result") == WIN, F.lit(False)).cast("int").alias("won")
+    return facts.join(days, "game_id").select(
+        "game_id", "player_id", "day", "player_order", (F.col("result") == WIN).alias("won"), "move_01", "move_02", "move_03"
     )
+
+
+def _earlier_records(seats: DataFrame) -> DataFrame:
+    """Per player and day on which they began a game: games and share of wins on earlier days. Sums
+    are kept per player and day, so a player with very many games is no single large group."""
+    won = F.coalesce(F.col("won"), F.lit(False)).cast("int")
     before = Window.partitionBy("player_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     past = (
-        mine.groupBy("player_id", "day").agg(F.count(F.lit(1)).alias("g"), F.sum("won").alias("w"))
+        seats.groupBy("player_id", "day").agg(F.count(F.lit(1)).alias("g"), F.sum(won).alias("w"))
         .select("player_id", "day", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("g", "w")))
     )
-    return mine.join(past, ["player_id", "day"]).select(
-        "game_id", "player_id", F.log1p("g").alias("games"), ((F.col("w") + 1) / (F.col("g") + 2)).alias("win_rate")
-    )
+    return past.select("player_id", "day", F.log1p("g").alias("games"), ((F.col("w") + 1) / (F.col("g") + 2)).alias("win_rate"))
 
 
 def first_player_win_model(moves: DataFrame, facts: DataFrame, train_share: float = 0.8, seed: int = 7) -> DataFrame:
     """Per game with exactly one first and one second player: the label (first player won),
     the split it fell in and the model's probability that the first player wins."""
-    per_game = facts.groupBy("game_id").agg(
+    # Fitting reads its rows several times, so they are computed once, and so are the facts behind them.
+    seats = _dated_seats(moves, facts).checkpoint()
+    per_game = seats.groupBy("game_id").agg(
         count_where(F.col("player_order") == 1).alias("n1"),
         count_where(F.col("player_order") == 2).alias("n2"),
+        F.max("day").alias("day"),
         F.max(F.when(F.col("player_order") == 1, F.col("player_id"))).alias("first_id"),
         F.max(F.when(F.col("player_order") == 2, F.col("player_id"))).alias("second_id"),
-        F.max(F.when(F.col("player_order") == 1, (F.col("result") == WIN).cast("double"))).alias("label"),
+        F.max(F.when(F.col("player_order") == 1, F.col("won").cast("double"))).alias("label"),
         F.max(F.when(F.col("player_order") == 1, F.col("move_01"))).alias("m1"),
         F.max(F.when(F.col("player_order") == 2, F.col("move_02"))).alias("m2"),
         F.max(F.when(F.col("player_order") == 1, F.col("move_03"))).alias("m3"),
-    ).where((F.col("n1") == 1) & (F.col("n2") == 1))
-    record = _earlier_record(moves, facts)
+    ).where((F.col("n1") == 1) & (F.col("n2") == 1)).drop("n1", "n2")
+    record = _earlier_records(seats)
     first = record.select(
-        "game_id", F.col("player_id").alias("first_id"),
-        F.col("games").alias("f_games"), F.col("win_rate").alias("f_rate"),
+        F.col("player_id").alias("first_id"), "day", F.col("games").alias("f_games"), F.col("win_rate").alias("f_rate")
     )
     second = record.select(
-        "game_id", F.col("player_id").alias("second_id"),
-        F.col("games").alias("s_games"), F.col("win_rate").alias("s_rate"),
+        F.col("player_id").alias("second_id"), "day", F.col("games").alias("s_games"), F.col("win_rate").alias("s_rate")
     )
-    rows = per_game.join(first, ["game_id", "first_id"]).join(second, ["game_id", "second_id"])
+    rows = per_game.join(first, ["first_id", "day"]).join(second, ["second_id", "day"]).drop("day").checkpoint()
     for m in ("m1", "m2", "m3"):
         # Columns outside 1..4 and missing moves share one "other" category, 0.
         rows = rows.withColumn(m, F.when(F.col(m).between(1, 4), F.col(m)).otherwise(0).cast("double"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -45,6 +46,19 @@ def test_win_model_finds_nothing_in_random_results(spark):
     assert right < base + 0.08
 
 
+def test_win_model_computes_the_facts_once(spark, tmp_path):
+    def traced(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    at = datetime(2026, 1, 1)  # made-up games
+    rows = [(f"g{g}", g % 3 + 3 * (m % 2), m, g % 4 + 1, "win" if m == 3 + g % 2 else None, at + timedelta(days=g)) for g in range(40) for m in range(1, 4 + g % 2)]
+    moves = spark.createDataFrame(rows, MOVE_LOG_SCHEMA)
+    facts = user_game_info(moves).coalesce(1)
+    assert first_player_win_model(moves, facts.mapInPandas(traced, facts.schema)).count() == 40
+    assert len(list(tmp_path.iterdir())) <= 2  # Spark may compute what it checkpoints twice
+
+
 def test_style_clusters_cover_every_player(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     clusters = jobs.player_style_clusters(spark, folder)
