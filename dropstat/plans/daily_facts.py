@@ -60,16 +60,15 @@ def apply_days(table: KeyedTable, first: date, last: date, moves: DataFrame, ret
         gone = F.array_min(F.filter("taken", lambda at: at >= F.col("logged_at")))
         rows = rows.join(taken, _CELL, "left").withColumn("gone", gone)
         held &= F.coalesce(utc_day("gone") > F.col(SINCE), F.lit(True))
-    versions = touched.withColumnRenamed("day", SINCE)
-    rows = rows.join(versions, "game_id").where(held).select("game_id", SINCE, "player_id", *_MOVE)
-    if retractions is not None:
-        # One row without a player marks each state, also that of a game without any move. It comes
-        # first in the order of a game's players, where it decides no outcome.
-        rows = rows.union(versions.select("game_id", SINCE, *(F.lit(None) for _ in range(4))))
+    # A state without any move keeps one row without a player. Its game comes from the left side, whose rows
+    # lie together by game, so that neither the seats nor their order need another shuffle.
+    states = touched.withColumnRenamed("day", SINCE).join(
+        rows.withColumnRenamed("game_id", "game"), (F.col("game_id") == F.col("game")) & held, "left"
+    )
     seats = game_seats(
-        rows.withColumn("game_id", F.struct("game_id", SINCE)), DEFAULT_MAX_MOVES, F.collect_set(F.struct(*_MOVE)).alias("moves")
+        states.select("game_id", SINCE, "player_id", *_MOVE), DEFAULT_MAX_MOVES, F.collect_set(F.struct(*_MOVE)).alias("moves"), game=("game_id", SINCE)
     )
-    table.update(seats.select("game_id.game_id", *FACT_COLUMNS[1:], "moves", f"game_id.{SINCE}"), last)
+    table.update(seats.select(*FACT_COLUMNS, "moves", SINCE), last)
 
 
 def catch_up(table: KeyedTable, moves: DataFrame, retractions: DataFrame | None = None, days: int | None = None) -> DataFrame:

@@ -79,3 +79,19 @@ def test_days_that_wait_are_taken_in_together(spark, scratch):
     moves = [(f"game {day}", 1, 1, 1, None, at + timedelta(days=day)) for day in (0, 40, 90)]
     assert catch_up(table, spark.createDataFrame(moves, MOVE_LOG_SCHEMA)).count() == 3
     assert spark.read.parquet(f"{scratch}/commits").count() == 1
+
+
+def test_states_are_dealt_out_by_game_once(spark, scratch, monkeypatch, capsys):
+    at = datetime(2026, 3, 1)
+    log = spark.createDataFrame([("a", 1, 1, 1, None, at)], MOVE_LOG_SCHEMA)
+    notices = spark.createDataFrame([(1, "a", 1, 1, at)], RETRACTIONS)
+    table = fact_history(spark, scratch)
+    monkeypatch.setattr(table, "update", lambda rows, last: rows.explain())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        apply_days(table, START, START, log, notices)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_the_join = capsys.readouterr().out.split("Join")[0]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
