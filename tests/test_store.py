@@ -62,3 +62,37 @@ def test_reports_overwrite_their_last_export(spark, data_dir):
     path = f"{jobs.export_root(spark, f'{data_dir}/sf0.001')}/opening_outcomes".removeprefix("file:")
     parts = [f for f in os.listdir(path) if f.startswith("part-")]
     assert len(parts) == 1 and len(report) == sum(1 for _ in open(os.path.join(path, parts[0]), encoding="utf-8")) - 1
+
+
+def test_tasks_share_the_writing_and_reading_of_an_export(spark, scratch):
+    texts = [None, "", " pad ", 'say "hi"', "a\nb", '"\n"', "\n", "back\\", 'back\\"\n\\', "x,y", "line\r\nend\r", " \\ ", "çağ کاربر", "#1"]
+    rows = [(i, texts[i % len(texts)], texts[i * 5 % 13]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, `a.b` string, c string").repartition(5)
+    together, alone = os.path.join(scratch, "together"), os.path.join(scratch, "alone")
+    export_csv(df, together)
+    spark.sparkContext.setJobGroup("export", "the second export")
+    export_csv(df, together)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("export")))
+    assert max(tracker.getStageInfo(stage).numTasks for stage in last.stageIds) == 5
+    export_csv(df, alone, [F.col("id")])
+    content = []
+    for path in (together, alone):
+        [name] = [f for f in os.listdir(path) if not f.startswith((".", "_SUCCESS"))]
+        with open(os.path.join(path, name), "rb") as file:
+            content.append(file.read())
+    assert len(content[0]) == len(content[1]) and sorted(content[0].split(b"\n")) == sorted(content[1].split(b"\n"))
+    assert content[0].startswith(b"id,a.b,c\n")
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for size, tasks in ((100, 500), (5000, 10), (10**6, 1)):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = read_csv_export(spark, together, df.schema)
+            assert spark.read.text(together).rdd.getNumPartitions() >= tasks
+            assert (back.select(F.spark_partition_id()).distinct().count() > 1) == (tasks > 1)
+            assert sorted(back.collect(), key=lambda r: r.id) == sorted(rows)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
